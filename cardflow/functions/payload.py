@@ -1,7 +1,7 @@
-"""Column expressions that decode and encode transaction payloads.
+"""Decode and encode transaction payloads with built-in variant functions.
 
 Decoding follows the rules of the original JSON consumer, re-expressed with
-Spark's built-in variant functions so that it runs inside the JVM:
+Spark's variant functions so that it runs inside the JVM:
 
 * the text must hold exactly one JSON object, optionally surrounded by white
   space; broken JSON, arrays, scalars and the literal ``null`` are rejected;
@@ -14,11 +14,18 @@ Spark's built-in variant functions so that it runs inside the JVM:
 
 Rejections carry one reason, the first that applies of ``null_or_empty``,
 ``malformed_json``, ``not_an_object``, ``unknown_field`` and ``bad_value``.
+
+The decoder is a chain of projections. Each stage materialises what the next
+one reads -- the object map, the field values, their JSON kinds -- so every
+lookup and type test runs once per value. Lambdas over item arrays only read
+fields of structs built by the previous stage; Spark evaluates those lambdas
+without eliminating repeated sub-expressions, so nothing heavy is repeated
+inside them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.schema import ITEM_FIELDS, TRANSACTION_FIELDS
@@ -33,136 +40,220 @@ REASONS = [NULL_OR_EMPTY, MALFORMED_JSON, NOT_AN_OBJECT, UNKNOWN_FIELD, BAD_VALU
 _NUMERIC_KIND = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 _INT_MAX_EXCLUSIVE = 2147483648.0
 _INT_MIN_EXCLUSIVE = -2147483649.0
+_TEXT_FIELDS = ["transactionId", "userId", "location", "type"]
 
+# Kinds ``schema_of_variant`` reports for values that read cleanly into an
+# item's text and number fields; an item array whose merged schema uses only
+# these is decoded by one typed cast instead of per-element lambdas.
+_NUMBER_KINDS = r"VOID|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\)"
+_TEXT_KINDS = rf"STRING|BOOLEAN|{_NUMBER_KINDS}"
+_PLAIN_ITEM_FIELD = rf"^((itemId|name): ({_TEXT_KINDS})|(price|quantity): ({_NUMBER_KINDS}))$"
+_ITEMS_DDL = "array<struct<itemId:string,name:string,price:double,quantity:int>>"
 
-def _field(obj: Column, name: str) -> Column:
-    """Variant value of ``name`` in a decoded object map, null when absent."""
-    return F.try_element_at(obj, F.lit(name))
 
+def _kind(v: Column) -> Column:
+    """JSON kind of a variant value (``STRING``, ``DECIMAL(5,2)``, ``OBJECT<..>``, ``VOID``...)."""
+    return F.schema_of_variant(v)
 
-def _absent(v: Column) -> Column:
-    return v.isNull() | F.coalesce(F.is_variant_null(v), F.lit(False))
 
+def _absent(v: Column, kind: Column) -> Column:
+    return v.isNull() | F.coalesce(kind == "VOID", F.lit(False))
 
-def _composite(v: Column) -> Column:
-    kind = F.schema_of_variant(v)
-    return F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
 
-
-def text_value(v: Column) -> tuple[Column, Column]:
-    """(text, readable) for a string field: scalars become their text."""
-    readable = _absent(v) | ~_composite(v)
-    value = F.when(_absent(v) | ~readable, F.lit(None).cast("string")).otherwise(
+def text_value(v: Column, kind: Column) -> tuple[Column, Column]:
+    """(text, readable) of a string field: scalars become their text."""
+    composite = F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
+    value = F.when(_absent(v, kind) | composite, F.lit(None).cast("string")).otherwise(
         F.try_variant_get(v, "$", "string")
     )
-    return value, readable
+    return value, ~composite
 
 
-def number_value(v: Column) -> tuple[Column, Column]:
-    """(double, readable) for a number field: absent is 0, numeric text is read."""
-    kind = F.schema_of_variant(v)
-    from_text = F.try_variant_get(v, "$", "string").try_cast("double")
+def number_value(v: Column, kind: Column) -> tuple[Column, Column]:
+    """(double, readable) of a number field: absent is 0, numeric text is read."""
     value = (
-        F.when(_absent(v), F.lit(0.0))
-        .when(kind == "STRING", from_text)
+        F.when(_absent(v, kind), F.lit(0.0))
+        .when(kind == "STRING", F.try_variant_get(v, "$", "string").try_cast("double"))
         .when(kind.rlike(_NUMERIC_KIND), F.try_variant_get(v, "$", "double"))
     )
     return value, value.isNotNull()
 
 
-def int_value(v: Column) -> tuple[Column, Column]:
-    """(int, readable) for an integer field: fractions are cut toward zero."""
-    number, readable = number_value(v)
-    in_range = (
-        readable
-        & ~F.isnan(number)
-        & (number < F.lit(_INT_MAX_EXCLUSIVE))
-        & (number > F.lit(_INT_MIN_EXCLUSIVE))
+def int_from_number(number: Column) -> tuple[Column, Column]:
+    """(int, readable) from a double: fractions are cut toward zero."""
+    in_range = F.coalesce(
+        ~F.isnan(number) & (number < F.lit(_INT_MAX_EXCLUSIVE)) & (number > F.lit(_INT_MIN_EXCLUSIVE)),
+        F.lit(False),
     )
-    value = F.when(in_range, number.cast("int"))
-    return value, F.coalesce(in_range, F.lit(False))
+    return F.when(in_range, number.cast("int")), in_range
 
 
 def _unknown_names(obj: Column, allowed: list[str]) -> Column:
     allowed_names = F.array(*[F.lit(n) for n in allowed])
-    return F.size(F.array_except(F.map_keys(obj), allowed_names)) > 0
-
-
-def _decode_item(element: Column) -> Column:
-    obj = F.try_variant_get(element, "$", "map<string,variant>")
-    is_null = _absent(element)
-    item_id, ok_id = text_value(_field(obj, "itemId"))
-    name, ok_name = text_value(_field(obj, "name"))
-    price, ok_price = number_value(_field(obj, "price"))
-    quantity, ok_quantity = int_value(_field(obj, "quantity"))
-    unknown = F.coalesce(obj.isNotNull() & _unknown_names(obj, ITEM_FIELDS), F.lit(False))
-    bad = ~is_null & (obj.isNull() | ~(ok_id & ok_name & ok_price & ok_quantity))
-    return F.struct(
-        is_null.alias("is_null"),
-        unknown.alias("unknown"),
-        bad.alias("bad"),
-        item_id.alias("itemId"),
-        name.alias("name"),
-        price.alias("price"),
-        quantity.alias("quantity"),
+    return F.coalesce(F.size(F.array_except(F.map_keys(obj), allowed_names)) > 0, F.lit(False))
+
+
+def _field(obj: Column, name: str) -> Column:
+    return F.try_element_at(obj, F.lit(name))
+
+
+def _plain_items(kind: Column) -> Column:
+    """True when an item array's merged schema holds only objects with known
+    fields of scalar kinds (or only nulls)."""
+    inner = F.regexp_extract(kind, r"^ARRAY<OBJECT<(.*)>>$", 1)
+    fields_plain = F.forall(F.split(inner, ", "), lambda p: p.rlike(_PLAIN_ITEM_FIELD))
+    return F.coalesce((kind == "ARRAY<VOID>") | ((F.length(inner) > 0) & fields_plain), F.lit(False))
+
+
+def _zero_filled(item: Column) -> Column:
+    return F.when(
+        item.isNotNull(),
+        F.struct(
+            item["itemId"].alias("itemId"),
+            item["name"].alias("name"),
+            F.coalesce(item["price"], F.lit(0.0)).alias("price"),
+            F.coalesce(item["quantity"], F.lit(0)).alias("quantity"),
+        ),
     )
 
 
-def decode_variant(v: Column, exact: Column | None = None) -> Column:
-    """Decode a parsed JSON value into a transaction struct plus ``reason``.
+def decode_variant_frame(df: DataFrame, variant: str, out: str = "tx") -> DataFrame:
+    """Add struct ``out`` -- the six transaction fields and ``reason`` -- decoded
+    from the parsed JSON in variant column ``variant``.
 
-    ``v`` is a variant column (null when the text did not parse). ``exact``
-    says whether the text held exactly one JSON value; it defaults to true.
-    The result struct has the six transaction fields and ``reason``, which is
-    null for a valid payload.
+    A null variant is ``malformed_json``; callers decide ``null_or_empty``
+    before parsing. ``reason`` is null for a valid payload.
     """
-    if exact is None:
-        exact = F.lit(True)
-    obj = F.try_variant_get(v, "$", "map<string,variant>")
-    transaction_id, ok_tid = text_value(_field(obj, "transactionId"))
-    user_id, ok_uid = text_value(_field(obj, "userId"))
-    amount, ok_amount = number_value(_field(obj, "amount"))
-    location, ok_loc = text_value(_field(obj, "location"))
-    txn_type, ok_type = text_value(_field(obj, "type"))
-
-    items_v = _field(obj, "items")
-    items_absent = _absent(items_v)
-    elements = F.try_variant_get(items_v, "$", "array<variant>")
-    decoded = F.transform(elements, _decode_item)
-    items_ok = items_absent | elements.isNotNull()
-    item_unknown = F.coalesce(F.exists(decoded, lambda e: e["unknown"]), F.lit(False))
-    item_bad = F.coalesce(F.exists(decoded, lambda e: e["bad"]), F.lit(False))
-    items = F.when(~items_absent, F.transform(
-        decoded,
-        lambda e: F.when(
-            ~e["is_null"],
-            F.struct(
-                e["itemId"].alias("itemId"),
-                e["name"].alias("name"),
-                e["price"].alias("price"),
-                e["quantity"].alias("quantity"),
+    s = [f"_{out}_{i}" for i in range(8)]
+    v = F.col(variant)
+    staged = df.withColumn(s[0], F.try_variant_get(v, "$", "map<string,variant>"))
+    obj = F.col(s[0])
+    staged = staged.withColumn(
+        s[1],
+        F.struct(
+            *[_field(obj, name).alias(name) for name in TRANSACTION_FIELDS],
+            _unknown_names(obj, TRANSACTION_FIELDS).alias("unknown"),
+        ),
+    )
+    f = {name: F.col(f"{s[1]}.{name}") for name in TRANSACTION_FIELDS}
+    staged = staged.withColumn(
+        s[2],
+        F.struct(
+            *[_kind(f[name]).alias(name) for name in _TEXT_FIELDS + ["amount", "items"]],
+            F.try_variant_get(f["items"], "$", "array<variant>").alias("elements"),
+        ),
+    )
+    k = {name: F.col(f"{s[2]}.{name}") for name in _TEXT_FIELDS + ["amount", "items"]}
+    plain = _plain_items(k["items"])
+    # Arrays of plain items take the typed cast; the rest go element by element.
+    elements = F.when(~plain, F.col(f"{s[2]}.elements"))
+    # Items: object map and field values of each element.
+    staged = staged.withColumn(
+        s[3],
+        F.transform(
+            elements,
+            lambda e: F.struct(
+                (e.isNull() | F.coalesce(F.is_variant_null(e), F.lit(False))).alias("is_null"),
+                F.try_variant_get(e, "$", "map<string,variant>").alias("obj"),
+            ),
+        ),
+    )
+    staged = staged.withColumn(
+        s[4],
+        F.transform(
+            F.col(s[3]),
+            lambda e: F.struct(
+                e["is_null"].alias("is_null"),
+                e["obj"].isNull().alias("not_object"),
+                _unknown_names(e["obj"], ITEM_FIELDS).alias("unknown"),
+                *[_field(e["obj"], name).alias(name) for name in ITEM_FIELDS],
             ),
         ),
-    ))
+    )
+    staged = staged.withColumn(
+        s[5],
+        F.transform(
+            F.col(s[4]),
+            lambda e: F.struct(
+                e["is_null"].alias("is_null"),
+                e["not_object"].alias("not_object"),
+                e["unknown"].alias("unknown"),
+                *[e[name].alias(name) for name in ITEM_FIELDS],
+                *[_kind(e[name]).alias(f"k_{name}") for name in ITEM_FIELDS],
+            ),
+        ),
+    )
+
+    def item_values(e: Column) -> Column:
+        item_id, ok_id = text_value(e["itemId"], e["k_itemId"])
+        name, ok_name = text_value(e["name"], e["k_name"])
+        price, ok_price = number_value(e["price"], e["k_price"])
+        quantity, ok_quantity = number_value(e["quantity"], e["k_quantity"])
+        return F.struct(
+            e["is_null"].alias("is_null"),
+            e["not_object"].alias("not_object"),
+            e["unknown"].alias("unknown"),
+            item_id.alias("itemId"),
+            name.alias("name"),
+            price.alias("price"),
+            quantity.alias("quantity_number"),
+            (ok_id & ok_name & ok_price & ok_quantity).alias("ok"),
+        )
+
+    staged = staged.withColumn(s[6], F.transform(F.col(s[5]), item_values))
+
+    def item_final(e: Column) -> Column:
+        quantity, ok_quantity = int_from_number(e["quantity_number"])
+        return F.struct(
+            e["is_null"].alias("is_null"),
+            (~e["is_null"] & e["not_object"]).alias("not_object"),
+            (~e["is_null"] & ~e["not_object"] & e["unknown"]).alias("unknown"),
+            (~e["is_null"] & (e["not_object"] | ~(e["ok"] & ok_quantity))).alias("bad"),
+            F.when(
+                ~e["is_null"],
+                F.struct(
+                    e["itemId"].alias("itemId"),
+                    e["name"].alias("name"),
+                    e["price"].alias("price"),
+                    quantity.alias("quantity"),
+                ),
+            ).alias("item"),
+        )
 
+    staged = staged.withColumn(s[7], F.transform(F.col(s[6]), item_final))
+    items_state = F.col(s[7])
+
+    tid, ok_tid = text_value(f["transactionId"], k["transactionId"])
+    uid, ok_uid = text_value(f["userId"], k["userId"])
+    amount, ok_amount = number_value(f["amount"], k["amount"])
+    location, ok_loc = text_value(f["location"], k["location"])
+    txn_type, ok_type = text_value(f["type"], k["type"])
+    items_absent = _absent(f["items"], k["items"])
+    typed = F.try_variant_get(f["items"], "$", _ITEMS_DDL)
+    items_ok = items_absent | F.col(f"{s[2]}.elements").isNotNull()
+    item_unknown = F.coalesce(F.exists(items_state, lambda e: e["unknown"]), F.lit(False))
+    item_bad = F.coalesce(F.exists(items_state, lambda e: e["bad"]), F.lit(False)) | (
+        plain & ~items_absent & typed.isNull()
+    )
     reason = (
-        F.when(v.isNull() | ~exact, F.lit(MALFORMED_JSON))
+        F.when(v.isNull(), F.lit(MALFORMED_JSON))
         .when(obj.isNull(), F.lit(NOT_AN_OBJECT))
-        .when(_unknown_names(obj, TRANSACTION_FIELDS) | item_unknown, F.lit(UNKNOWN_FIELD))
-        .when(
-            ~(ok_tid & ok_uid & ok_amount & ok_loc & ok_type & items_ok) | item_bad,
-            F.lit(BAD_VALUE),
-        )
+        .when(F.col(f"{s[1]}.unknown") | item_unknown, F.lit(UNKNOWN_FIELD))
+        .when(~(ok_tid & ok_uid & ok_amount & ok_loc & ok_type & items_ok) | item_bad, F.lit(BAD_VALUE))
     )
-    return F.struct(
-        transaction_id.alias("transactionId"),
-        user_id.alias("userId"),
+    result = F.struct(
+        tid.alias("transactionId"),
+        uid.alias("userId"),
         amount.alias("amount"),
         location.alias("location"),
         txn_type.alias("type"),
-        items.alias("items"),
+        F.when(items_absent, F.lit(None).cast(_ITEMS_DDL))
+        .when(plain, F.transform(typed, _zero_filled))
+        .otherwise(F.transform(items_state, lambda e: e["item"]))
+        .alias("items"),
         reason.alias("reason"),
     )
+    return staged.withColumn(out, result).drop(*s)
 
 
 def exactly_one_json_value(text: Column) -> Column:
@@ -170,42 +261,31 @@ def exactly_one_json_value(text: Column) -> Column:
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
 
 
-def decode_text(text: Column, missing: Column | None = None) -> Column:
-    """Decode JSON text into a transaction struct with a rejection ``reason``.
-
-    ``missing`` marks rows whose raw value was null or empty; by default it is
-    derived from the text itself.
-    """
-    if missing is None:
-        missing = text.isNull() | (F.length(text) == 0)
-    decoded = decode_variant(F.try_parse_json(text), exactly_one_json_value(text) & F.is_valid_utf8(text))
-    return F.when(missing, F.struct(
-        *[F.lit(None).cast(decoded_type).alias(name) for name, decoded_type in _DECODED_TYPES],
-        F.lit(NULL_OR_EMPTY).alias("reason"),
-    )).otherwise(decoded)
-
-
-_DECODED_TYPES = [
-    ("transactionId", "string"),
-    ("userId", "string"),
-    ("amount", "double"),
-    ("location", "string"),
-    ("type", "string"),
-    ("items", "array<struct<itemId:string,name:string,price:double,quantity:int>>"),
-]
-
-
-def decode_bytes(value: Column) -> Column:
-    """Decode UTF-8 payload bytes; null or zero-length bytes are ``null_or_empty``."""
-    missing = value.isNull() | (F.length(value) == 0)
-    return decode_text(value.cast("string"), missing)
+def decode_frame(df: DataFrame, text: str, missing: str, out: str = "tx") -> DataFrame:
+    """Add struct ``out`` (six transaction fields and ``reason``) decoded from
+    JSON text column ``text``; boolean column ``missing`` flags null or empty
+    raw values, which are rejected as ``null_or_empty``."""
+    parsed = f"_{out}_json"
+    text_col = F.col(text)
+    staged = df.withColumn(
+        parsed,
+        F.when(
+            ~F.col(missing) & exactly_one_json_value(text_col) & F.is_valid_utf8(text_col),
+            F.try_parse_json(text_col),
+        ),
+    )
+    decoded = decode_variant_frame(staged, parsed, out)
+    fixed = F.col(out).withField(
+        "reason", F.when(F.col(missing), F.lit(NULL_OR_EMPTY)).otherwise(F.col(out)["reason"])
+    )
+    return decoded.withColumn(out, fixed).drop(parsed)
 
 
 def transaction_json(*, items_col: str = "items") -> Column:
     """JSON text of the six transaction fields, writing nulls as JSON null.
 
     NaN and infinite amounts are written as the strings ``"NaN"`` and
-    ``"Infinity"``, which :func:`decode_text` reads back to the same double.
+    ``"Infinity"``, which the decoder reads back to the same double.
     """
     fields = [F.col(c) for c in TRANSACTION_FIELDS[:-1]] + [F.col(items_col).alias("items")]
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

@@ -37,10 +37,13 @@ def publish_uploaded_files(spark: SparkSession, data_dir: str, destination: str
         envelopes = to_envelopes(rows, F.col("transactionId"), F.lit(TRANSACTIONS_TOPIC), carry=["file_name", "pos"])
         target = destination or run_dir(spark, "publish_uploaded_files")
         write_envelopes(envelopes, target, kafka_options=kafka_options)
-        report = documents.select(
+        verdicts = files.file_verdicts(documents)
+        report = verdicts.select(
             "file_name",
             "status",
-            F.when(F.col("status") == "published", F.size("txns")).otherwise(F.lit(0)).cast("long").alias("published_count"),
+            F.when(F.col("status") == "published", F.col("n_transactions")).otherwise(F.lit(0)).cast("long").alias(
+                "published_count"
+            ),
         )
         return _written_report(spark, report, target)
     finally:

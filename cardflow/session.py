@@ -24,9 +24,7 @@ def shared_dir(spark: SparkSession) -> str:
     the checkpoint folder; on a cluster an unset value is an error, because a
     machine-local folder would not survive the loss of an executor.
     """
-    configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get(CHECKPOINT_DIR_CONF)
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master
@@ -35,9 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
             f"{CHECKPOINT_DIR_CONF} is not set; point it at storage shared by all executors"
         )
     local = tempfile.mkdtemp(prefix="cardflow-")
-    spark.conf.set(CHECKPOINT_DIR_CONF, local)
     spark.sparkContext.setCheckpointDir(local)
-    return local
+    return spark.sparkContext.getCheckpointDir() or local
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

@@ -9,40 +9,60 @@ needs no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.functions.payload import decode_variant, exactly_one_json_value
+from cardflow.functions.payload import BAD_VALUE, decode_variant_frame, exactly_one_json_value
 
 _BOM = "﻿"
 
 
-def decode_documents(files: DataFrame) -> DataFrame:
-    """One row per file with ``status``, ``reason`` and the decoded array ``txns``."""
+def _parsed_documents(files: DataFrame) -> DataFrame:
     body = F.regexp_replace(F.col("body"), f"^{_BOM}", "")
-    parsed = F.try_parse_json(body)
-    elements = F.try_variant_get(parsed, "$", "array<variant>")
-    decoded = F.transform(elements, lambda e: decode_variant(e))
-    exact = exactly_one_json_value(body)
-    reason = (
-        F.when(parsed.isNull() | ~exact, F.lit("malformed_json"))
-        .when(elements.isNull(), F.lit("not_an_array"))
-        .otherwise(F.get(F.filter(decoded, lambda d: d["reason"].isNotNull()), 0)["reason"])
+    parsed = F.when(exactly_one_json_value(body), F.try_parse_json(body))
+    return files.select("file_name", "uploaded_at", parsed.alias("_doc")).withColumn(
+        "_elements", F.try_variant_get(F.col("_doc"), "$", "array<variant>")
     )
-    return files.select(
+
+
+def decode_documents(files: DataFrame) -> DataFrame:
+    """One row per element of every file with the decoded transaction, plus the
+    file's ``status`` and first ``reason``; a file that is not a JSON array, or
+    an empty one, gives one row with a null ``pos``.
+
+    Elements are decoded as rows, so a large file is decoded by the same
+    vectorised stages as topic payloads. The file's verdict is a window over
+    its own rows: every row of one file comes from one input row, so the
+    window's shuffle moves no file across more tasks than its body did.
+    """
+    documents = _parsed_documents(files)
+    rows = documents.select(
         "file_name",
         "uploaded_at",
-        F.when(reason.isNull(), F.lit("published")).otherwise(F.lit("rejected")).alias("status"),
-        reason.alias("reason"),
-        decoded.alias("txns"),
+        F.when(F.col("_doc").isNull(), F.lit("malformed_json"))
+        .when(F.col("_elements").isNull(), F.lit("not_an_array"))
+        .alias("_file_reason"),
+        F.posexplode_outer("_elements").alias("pos", "_element"),
+    )
+    decoded = decode_variant_frame(rows, "_element")
+    reason = F.coalesce(F.col("_file_reason"), F.when(F.col("pos").isNotNull(), F.col("tx.reason")))
+    per_file = Window.partitionBy("file_name")
+    first_reason = F.min_by(reason, F.coalesce(F.col("pos"), F.lit(-1))).over(per_file)
+    any_error = F.max(reason.isNotNull().cast("int")).over(per_file) > 0
+    return decoded.select(
+        "file_name",
+        "uploaded_at",
+        F.col("pos").cast("int").alias("pos"),
+        "tx",
+        F.when(any_error, F.lit("rejected")).otherwise(F.lit("published")).alias("status"),
+        F.when(any_error, F.coalesce(first_reason, F.lit(BAD_VALUE))).alias("reason"),
     )
 
 
 def explode_documents(documents: DataFrame) -> DataFrame:
     """One row per transaction of each valid file: ``file_name``, ``pos`` and the fields."""
-    valid = documents.filter(F.col("status") == "published")
-    rows = valid.select("file_name", F.posexplode("txns").alias("pos", "tx"))
-    return rows.select(
+    valid = documents.filter((F.col("status") == "published") & F.col("pos").isNotNull())
+    return valid.select(
         "file_name",
         "pos",
         "tx.transactionId",
@@ -59,6 +79,15 @@ def read_transactions_json(files: DataFrame) -> DataFrame:
     return explode_documents(decode_documents(files))
 
 
+def file_verdicts(documents: DataFrame) -> DataFrame:
+    """One row per file: ``status``, first ``reason`` and the number of transactions."""
+    return documents.groupBy("file_name").agg(
+        F.first("status").alias("status"),
+        F.first("reason").alias("reason"),
+        F.count("pos").alias("n_transactions"),
+    )
+
+
 def rejected_documents(files: DataFrame) -> DataFrame:
     """The files that were rejected whole, with the first reason found."""
-    return decode_documents(files).filter(F.col("status") == "rejected").select("file_name", "reason")
+    return file_verdicts(decode_documents(files)).filter(F.col("status") == "rejected").select("file_name", "reason")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions.binary import key_text
-from cardflow.functions.payload import decode_bytes
+from cardflow.functions.payload import decode_frame
 
 DECODED_COLUMNS = [
     "partition",
@@ -31,15 +31,17 @@ DECODED_COLUMNS = [
 
 def decode_envelopes(envelopes: DataFrame) -> DataFrame:
     """Every envelope with its decoded fields, raw bytes and rejection reason."""
-    decoded = envelopes.select(
+    raw = envelopes.select(
         "partition",
         "offset",
         key_text(F.col("key")).alias("key"),
-        decode_bytes(F.col("value")).alias("tx"),
+        F.col("value").cast("string").alias("_text"),
+        (F.col("value").isNull() | (F.length("value") == 0)).alias("_missing"),
         F.col("timestamp").alias("event_time"),
         F.col("key").alias("raw_key"),
         F.col("value").alias("raw_value"),
     )
+    decoded = decode_frame(raw, "_text", "_missing")
     return decoded.select(
         "partition",
         "offset",
