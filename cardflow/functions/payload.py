@@ -49,6 +49,7 @@ _NUMBER_KINDS = r"VOID|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+
 _TEXT_KINDS = rf"STRING|BOOLEAN|{_NUMBER_KINDS}"
 _PLAIN_ITEM_FIELD = rf"^((itemId|name): ({_TEXT_KINDS})|(price|quantity): ({_NUMBER_KINDS}))$"
 _ITEMS_DDL = "array<struct<itemId:string,name:string,price:double,quantity:int>>"
+_PLAIN_ITEMS_DDL = "array<struct<itemId:string,name:string,price:double,quantity:double>>"
 
 
 def _kind(v: Column) -> Column:
@@ -112,7 +113,7 @@ def _zero_filled(item: Column) -> Column:
             item["itemId"].alias("itemId"),
             item["name"].alias("name"),
             F.coalesce(item["price"], F.lit(0.0)).alias("price"),
-            F.coalesce(item["quantity"], F.lit(0)).alias("quantity"),
+            int_from_number(F.coalesce(item["quantity"], F.lit(0.0)))[0].alias("quantity"),
         ),
     )
 
@@ -229,11 +230,14 @@ def decode_variant_frame(df: DataFrame, variant: str, out: str = "tx") -> DataFr
     location, ok_loc = text_value(f["location"], k["location"])
     txn_type, ok_type = text_value(f["type"], k["type"])
     items_absent = _absent(f["items"], k["items"])
-    typed = F.try_variant_get(f["items"], "$", _ITEMS_DDL)
+    typed = F.try_variant_get(f["items"], "$", _PLAIN_ITEMS_DDL)
+    quantity_out_of_range = F.exists(
+        typed, lambda x: x.isNotNull() & ~int_from_number(F.coalesce(x["quantity"], F.lit(0.0)))[1]
+    )
     items_ok = items_absent | F.col(f"{s[2]}.elements").isNotNull()
     item_unknown = F.coalesce(F.exists(items_state, lambda e: e["unknown"]), F.lit(False))
     item_bad = F.coalesce(F.exists(items_state, lambda e: e["bad"]), F.lit(False)) | (
-        plain & ~items_absent & typed.isNull()
+        plain & ~items_absent & (typed.isNull() | F.coalesce(quantity_out_of_range, F.lit(False)))
     )
     reason = (
         F.when(v.isNull(), F.lit(MALFORMED_JSON))

@@ -47,7 +47,7 @@ def decode_documents(files: DataFrame) -> DataFrame:
     decoded = decode_variant_frame(rows, "_element")
     reason = F.coalesce(F.col("_file_reason"), F.when(F.col("pos").isNotNull(), F.col("tx.reason")))
     per_file = Window.partitionBy("file_name")
-    first_reason = F.min_by(reason, F.coalesce(F.col("pos"), F.lit(-1))).over(per_file)
+    first_reason = F.min_by(reason, F.when(reason.isNotNull(), F.coalesce(F.col("pos"), F.lit(-1)))).over(per_file)
     any_error = F.max(reason.isNotNull().cast("int")).over(per_file) > 0
     return decoded.select(
         "file_name",

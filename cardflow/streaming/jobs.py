@@ -340,8 +340,16 @@ def debit_credit_routing_job(spark: SparkSession, data_dir: str, work_dir: str |
 # Stateful jobs over the landing table.
 
 
-def _landed(spark: SparkSession, ws: Workspace, landing: str) -> DataFrame:
-    return landed_stream(spark, landing, max_files_per_trigger=ws.max_files_per_trigger)
+def _landed(spark: SparkSession, ws: Workspace, landing: str, *, whole_batches: bool = False) -> DataFrame:
+    """The valid landed rows as a stream.
+
+    The landing query writes several files per micro-batch, in no particular
+    order. Order-free aggregates may read them a few files at a time; the
+    late rule reads each landing batch whole (``whole_batches``), so records
+    reach it in offset order within their partition.
+    """
+    limit = None if whole_batches else ws.max_files_per_trigger
+    return landed_stream(spark, landing, max_files_per_trigger=limit)
 
 
 def _start_totals(stream: DataFrame, ws: Workspace) -> tuple[StreamingQuery, dict]:
@@ -523,7 +531,7 @@ def velocity_stream_job(
     ``max_count`` and write every count update to the counts topic layout."""
     ws = workspace(spark, "velocity_stream_job", work_dir, **options)
     landing = run_landing(spark, data_dir, ws)
-    schemas = _run_velocity(spark, ws, _landed(spark, ws, landing), size, max_count, "offset")
+    schemas = _run_velocity(spark, ws, _landed(spark, ws, landing, whole_batches=True), size, max_count, "offset")
     return sinks.read_latest(spark, ws.table("window_counts"), schemas["window_counts"], WINDOW_KEYS)
 
 
@@ -542,7 +550,7 @@ def stream_late_transaction_report(
     stream time that closed its window."""
     ws = workspace(spark, "stream_late_transaction_report", work_dir, **options)
     landing = run_landing(spark, data_dir, ws)
-    _run_velocity(spark, ws, _landed(spark, ws, landing), size, MAX_COUNT, "offset")
+    _run_velocity(spark, ws, _landed(spark, ws, landing, whole_batches=True), size, MAX_COUNT, "offset")
     return late_records(spark, ws)
 
 
@@ -596,7 +604,9 @@ def fraud_detection_app(
     ws = workspace(spark, "fraud_detection_app", work_dir, **options)
     landing = run_landing(spark, data_dir, ws)
     totals, total_schemas = _start_totals(_landed(spark, ws, landing), ws)
-    count_schemas = _run_velocity(spark, ws, _landed(spark, ws, landing), size, max_count, "offset")
+    count_schemas = _run_velocity(
+        spark, ws, _landed(spark, ws, landing, whole_batches=True), size, max_count, "offset"
+    )
     _finish(ws, totals)
     return _app_result(spark, ws, total_schemas, count_schemas)
 
