@@ -257,7 +257,11 @@ def decode_variant_frame(df: DataFrame, variant: str, out: str = "tx") -> DataFr
         .alias("items"),
         reason.alias("reason"),
     )
-    return staged.withColumn(out, result).drop(*s)
+    # The decoded struct leaves through a one-element generator. Filters on it
+    # (valid rows, quarantine, reasons) then stay above the generator instead
+    # of being pushed into -- and repeating -- every stage of the decoder.
+    kept = [F.col(c) for c in df.columns if c != out]
+    return staged.select(*kept, F.explode(F.array(result)).alias(out))
 
 
 def exactly_one_json_value(text: Column) -> Column:
