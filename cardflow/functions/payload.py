@@ -51,6 +51,24 @@ _PLAIN_ITEM_FIELD = rf"^((itemId|name): ({_TEXT_KINDS})|(price|quantity): ({_NUM
 _ITEMS_DDL = "array<struct<itemId:string,name:string,price:double,quantity:int>>"
 _PLAIN_ITEMS_DDL = "array<struct<itemId:string,name:string,price:double,quantity:double>>"
 
+# A whole payload whose schema (fields sorted by name, as ``schema_of_variant``
+# prints them) uses only known fields of these kinds decodes by one typed cast.
+_NEXT = r"(?:, |(?=>))"
+_PLAIN_ITEM = (
+    rf"OBJECT<(?:itemId: (?:{_TEXT_KINDS}){_NEXT})?(?:name: (?:{_TEXT_KINDS}){_NEXT})?"
+    rf"(?:price: (?:{_NUMBER_KINDS}){_NEXT})?(?:quantity: (?:{_NUMBER_KINDS}))?>"
+)
+_PLAIN_TRANSACTION = (
+    rf"^OBJECT<(?:amount: (?:{_NUMBER_KINDS}){_NEXT})?"
+    rf"(?:items: (?:VOID|ARRAY<VOID>|ARRAY<{_PLAIN_ITEM}>){_NEXT})?"
+    rf"(?:location: (?:{_TEXT_KINDS}){_NEXT})?(?:transactionId: (?:{_TEXT_KINDS}){_NEXT})?"
+    rf"(?:type: (?:{_TEXT_KINDS}){_NEXT})?(?:userId: (?:{_TEXT_KINDS}))?>$"
+)
+_PLAIN_TRANSACTION_DDL = (
+    "struct<transactionId:string,userId:string,amount:double,location:string,type:string,"
+    f"items:{_PLAIN_ITEMS_DDL}>"
+)
+
 
 def _kind(v: Column) -> Column:
     """JSON kind of a variant value (``STRING``, ``DECIMAL(5,2)``, ``OBJECT<..>``, ``VOID``...)."""
@@ -124,7 +142,46 @@ def decode_variant_frame(df: DataFrame, variant: str, out: str = "tx") -> DataFr
 
     A null variant is ``malformed_json``; callers decide ``null_or_empty``
     before parsing. ``reason`` is null for a valid payload.
+
+    Most payloads are plain: known fields holding scalars of the expected
+    kinds. Their schema is read once and they are decoded by one typed cast.
+    Every other payload goes through the field-by-field checks, which decide
+    its reason.
     """
+    kind, typed, slow = f"_{out}_kind", f"_{out}_typed", f"_{out}_slow"
+    staged = df.withColumn(kind, F.schema_of_variant(F.col(variant)))
+    plain = F.coalesce(F.col(kind).rlike(_PLAIN_TRANSACTION), F.lit(False))
+    staged = staged.withColumn(
+        typed, F.when(plain, F.try_variant_get(F.col(variant), "$", _PLAIN_TRANSACTION_DDL))
+    )
+    staged = staged.withColumn(slow, F.when(F.col(typed).isNull(), F.col(variant)))
+    checked = _checked_frame(staged, slow, f"{out}_checked")
+    fast = F.col(typed)
+    fast_items = fast["items"]
+    out_of_range = F.coalesce(
+        F.exists(fast_items, lambda x: x.isNotNull() & ~int_from_number(F.coalesce(x["quantity"], F.lit(0.0)))[1]),
+        F.lit(False),
+    )
+    fast_result = F.struct(
+        fast["transactionId"].alias("transactionId"),
+        fast["userId"].alias("userId"),
+        F.coalesce(fast["amount"], F.lit(0.0)).alias("amount"),
+        fast["location"].alias("location"),
+        fast["type"].alias("type"),
+        F.transform(fast_items, _zero_filled).alias("items"),
+        F.when(out_of_range, F.lit(BAD_VALUE)).cast("string").alias("reason"),
+    )
+    result = F.when(fast.isNotNull(), fast_result).otherwise(F.col(f"{out}_checked"))
+    # The decoded struct leaves through a one-element generator. Filters on it
+    # (valid rows, quarantine, reasons) then stay above the generator instead
+    # of being pushed into -- and repeating -- every stage of the decoder.
+    kept = [F.col(c) for c in df.columns if c != out]
+    return checked.select(*kept, F.explode(F.array(result)).alias(out))
+
+
+def _checked_frame(df: DataFrame, variant: str, out: str) -> DataFrame:
+    """Field-by-field decoding of the payloads in ``variant`` (null rows are
+    skipped cheaply), adding struct ``out``."""
     s = [f"_{out}_{i}" for i in range(8)]
     v = F.col(variant)
     staged = df.withColumn(s[0], F.try_variant_get(v, "$", "map<string,variant>"))
@@ -257,11 +314,7 @@ def decode_variant_frame(df: DataFrame, variant: str, out: str = "tx") -> DataFr
         .alias("items"),
         reason.alias("reason"),
     )
-    # The decoded struct leaves through a one-element generator. Filters on it
-    # (valid rows, quarantine, reasons) then stay above the generator instead
-    # of being pushed into -- and repeating -- every stage of the decoder.
-    kept = [F.col(c) for c in df.columns if c != out]
-    return staged.select(*kept, F.explode(F.array(result)).alias(out))
+    return staged.withColumn(out, result).drop(*s)
 
 
 def exactly_one_json_value(text: Column) -> Column:

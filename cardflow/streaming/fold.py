@@ -31,7 +31,7 @@ STATE_DDL = "acc double, ts array<long>, part array<int>, off array<long>, amoun
 
 
 def _fold(acc: float, amounts: np.ndarray, decay: float) -> float:
-    for value in amounts:
+    for value in amounts.tolist():
         acc = acc * decay + value
     return acc
 
@@ -40,45 +40,32 @@ def decayed_fold(init: float = 0.0, decay: float = 0.5):
     """The stateful function for ``applyInPandasWithState``, keyed by user."""
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
         if state.exists:
             acc, ts, part, off, amount = state.get
+            parts = [(np.asarray(ts or [], "int64"), np.asarray(part or [], "int64"),
+                      np.asarray(off or [], "int64"), np.asarray(amount or [], "float64"))]
         else:
-            acc, ts, part, off, amount = init, [], [], [], []
-        pending = pd.DataFrame(
-            {
-                "ts": np.asarray(ts or [], dtype="int64"),
-                "part": np.asarray(part or [], dtype="int64"),
-                "off": np.asarray(off or [], dtype="int64"),
-                "amount": np.asarray(amount or [], dtype="float64"),
-            }
-        )
-        if frames:
-            rows = pd.concat(frames, ignore_index=True)
-            fresh = pd.DataFrame(
-                {
-                    "ts": _micros(rows["event_time"]),
-                    "part": rows["partition"].to_numpy(dtype="int64"),
-                    "off": rows["offset"].to_numpy(dtype="int64"),
-                    "amount": rows["amount"].to_numpy(dtype="float64"),
-                }
-            )
-            pending = pd.concat([pending, fresh], ignore_index=True)
-        pending = pending.sort_values(["ts", "part", "off"], kind="stable")
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        settled = pending["ts"].to_numpy() < watermark_us
-        acc = _fold(float(acc), pending["amount"].to_numpy()[settled], decay)
-        pending = pending[~settled]
-        state.update(
-            (
-                acc,
-                pending["ts"].tolist(),
-                pending["part"].tolist(),
-                pending["off"].tolist(),
-                pending["amount"].tolist(),
-            )
-        )
-        yield pd.DataFrame({"userId": [key[0]], "folded": [_fold(acc, pending["amount"].to_numpy(), decay)]})
+            acc, parts = init, []
+        for batch in batches:
+            if len(batch):
+                parts.append((
+                    _micros(batch["event_time"]),
+                    batch["partition"].to_numpy("int64"),
+                    batch["offset"].to_numpy("int64"),
+                    batch["amount"].to_numpy("float64"),
+                ))
+        if parts:
+            ts, part, off, amount = (np.concatenate(column) for column in zip(*parts))
+        else:
+            ts = part = off = np.empty(0, "int64")
+            amount = np.empty(0, "float64")
+        order = np.lexsort((off, part, ts))
+        ts, part, off, amount = ts[order], part[order], off[order], amount[order]
+        settled = ts < state.getCurrentWatermarkMs() * 1000
+        acc = _fold(float(acc), amount[settled], decay)
+        waiting = ~settled
+        state.update((acc, ts[waiting].tolist(), part[waiting].tolist(), off[waiting].tolist(), amount[waiting].tolist()))
+        yield pd.DataFrame({"userId": [key[0]], "folded": [_fold(acc, amount[waiting], decay)]})
 
     return step
 
