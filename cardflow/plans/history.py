@@ -18,124 +18,126 @@ RECORD_COLUMNS = ["seq", "key", "transactionId", "userId", "amount", "location",
 
 def total_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time sum of amount per type exactly as spelled."""
-    return aggregates.total_by_type(read_ledger(spark, data_dir))
+    return aggregates.total_by_type(read_ledger(spark, data_dir, ["type", "amount"]))
 
 
 def count_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time number of records per location."""
-    return aggregates.count_by_location(read_ledger(spark, data_dir))
+    return aggregates.count_by_location(read_ledger(spark, data_dir, ["location"]))
 
 
 def count_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time number of records per user."""
-    return aggregates.count_by_user(read_ledger(spark, data_dir))
+    return aggregates.count_by_user(read_ledger(spark, data_dir, ["userId"]))
 
 
 def running_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changelog of per-type totals in arrival order."""
-    rows = read_ledger(spark, data_dir).select("seq", "type", "amount")
+    rows = read_ledger(spark, data_dir, ["type", "amount"])
     return changelog.running_type_totals(rows).select("seq", "type", "running_total")
 
 
 def running_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changelog of per-location counts in arrival order."""
-    rows = read_ledger(spark, data_dir).select("seq", "location")
+    rows = read_ledger(spark, data_dir, ["location"])
     return changelog.running_counts(rows, "location").select("seq", "location", "running_count")
 
 
 def running_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changelog of per-user counts in arrival order."""
-    rows = read_ledger(spark, data_dir).select("seq", "userId")
+    rows = read_ledger(spark, data_dir, ["userId"])
     return changelog.running_counts(rows, "userId").select("seq", "userId", "running_count")
 
 
 def fold_by_key(spark: SparkSession, data_dir: str, init: float = 0.0, decay: float = 0.5) -> DataFrame:
     """Per-user decaying spend score: ``acc * decay + amount`` in arrival order from ``init``."""
-    rows = read_ledger(spark, data_dir).select("seq", "userId", "amount")
+    rows = read_ledger(spark, data_dir, ["userId", "amount"])
     return changelog.fold_by_key(rows, "userId", init=init, decay=decay)
 
 
 def high_value_filter(spark: SparkSession, data_dir: str, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Records strictly above the high-value threshold."""
-    return filters.high_value_filter(read_ledger(spark, data_dir), threshold).select(*RECORD_COLUMNS)
+    return filters.high_value_filter(read_ledger(spark, data_dir, RECORD_COLUMNS), threshold).select(*RECORD_COLUMNS)
 
 
 def exclude_low_value(spark: SparkSession, data_dir: str, threshold: float = LOW_VALUE_THRESHOLD) -> DataFrame:
     """Records not below the low-value threshold."""
-    return filters.exclude_low_value(read_ledger(spark, data_dir), threshold).select(*RECORD_COLUMNS)
+    return filters.exclude_low_value(read_ledger(spark, data_dir, RECORD_COLUMNS), threshold).select(*RECORD_COLUMNS)
 
 
 def rekey_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records re-keyed by user with a spend message."""
-    return maps.rekey_user_spend(read_ledger(spark, data_dir), carry=["seq"])
+    return maps.rekey_user_spend(read_ledger(spark, data_dir, ["userId", "amount"]), carry=["seq"])
 
 
 def describe_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records with their key and a one-line description."""
-    return maps.describe_transaction(read_ledger(spark, data_dir), carry=["seq"])
+    return maps.describe_transaction(read_ledger(spark, data_dir, ["key", "userId", "amount"]), carry=["seq"])
 
 
 def explode_items_by_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per purchased item, keyed by transaction id."""
-    return maps.explode_items_by_transaction(read_ledger(spark, data_dir), carry=["seq"])
+    return maps.explode_items_by_transaction(read_ledger(spark, data_dir, ["transactionId", "items"]), carry=["seq"])
 
 
 def explode_item_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per purchased item, keeping the incoming key."""
-    return maps.explode_item_values(read_ledger(spark, data_dir), carry=["seq"])
+    return maps.explode_item_values(read_ledger(spark, data_dir, ["key", "items"]), carry=["seq"])
 
 
 def route_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records taken by the debit or credit branch."""
-    routed = maps.route_by_type(read_ledger(spark, data_dir))
+    routed = maps.route_by_type(read_ledger(spark, data_dir, ["transactionId", "userId", "amount", "type"]))
     return routed.select("seq", "branch", "transactionId", "userId", "amount")
 
 
 def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per routing branch, including unmatched ones."""
-    return maps.route_summary(read_ledger(spark, data_dir))
+    return maps.route_summary(read_ledger(spark, data_dir, ["type"]))
 
 
 def user_window_counts(spark: SparkSession, data_dir: str, size: str = WINDOW_SIZE) -> DataFrame:
     """Records per user per tumbling window, late or not."""
-    return windows.user_window_counts(read_ledger(spark, data_dir), size)
+    return windows.user_window_counts(read_ledger(spark, data_dir, ["userId", "event_time"]), size)
 
 
 def velocity_alerts(spark: SparkSession, data_dir: str, size: str = WINDOW_SIZE, max_count: int = MAX_COUNT) -> DataFrame:
     """User windows holding more than ``max_count`` records."""
-    return windows.velocity_alerts(windows.user_window_counts(read_ledger(spark, data_dir), size), max_count)
+    return windows.velocity_alerts(
+        windows.user_window_counts(read_ledger(spark, data_dir, ["userId", "event_time"]), size), max_count
+    )
 
 
 def window_count_updates(spark: SparkSession, data_dir: str, size: str = WINDOW_SIZE, max_count: int = MAX_COUNT) -> DataFrame:
     """Changelog of window counts with the alert test on every update."""
-    rows = read_ledger(spark, data_dir).select("seq", "userId", "event_time")
+    rows = read_ledger(spark, data_dir, ["userId", "event_time"])
     updates = windows.window_count_updates(rows, size, max_count)
     return updates.select("seq", "userId", "window_start", "window_end", "txn_count", "is_alert")
 
 
 def drop_late_transactions(spark: SparkSession, data_dir: str, size: str = WINDOW_SIZE) -> DataFrame:
     """Records kept by the zero-grace lateness rule."""
-    rows = read_ledger(spark, data_dir).select("seq", "partition", "userId", "event_time")
+    rows = read_ledger(spark, data_dir, ["partition", "userId", "event_time"])
     kept = lateness.drop_late_transactions(rows, size)
     return kept.select("seq", "partition", "userId", "event_time", "window_start")
 
 
 def late_transaction_report(spark: SparkSession, data_dir: str, size: str = WINDOW_SIZE) -> DataFrame:
     """Records dropped by the zero-grace rule and the stream time that closed their window."""
-    rows = read_ledger(spark, data_dir).select("seq", "partition", "userId", "event_time")
+    rows = read_ledger(spark, data_dir, ["partition", "userId", "event_time"])
     late = lateness.late_transactions(rows, size)
     return late.select("seq", "partition", "userId", "event_time", "window_end", "stream_time")
 
 
 def strict_window_counts(spark: SparkSession, data_dir: str, size: str = WINDOW_SIZE) -> DataFrame:
     """Per-user window counts of on-time records only."""
-    rows = read_ledger(spark, data_dir).select("seq", "partition", "userId", "event_time")
+    rows = read_ledger(spark, data_dir, ["partition", "userId", "event_time"])
     return lateness.strict_window_counts(rows, size)
 
 
 def strict_velocity_alerts(spark: SparkSession, data_dir: str, size: str = WINDOW_SIZE, max_count: int = MAX_COUNT) -> DataFrame:
     """Velocity alerts over on-time records, as the live job raises them."""
-    rows = read_ledger(spark, data_dir).select("seq", "partition", "userId", "event_time")
+    rows = read_ledger(spark, data_dir, ["partition", "userId", "event_time"])
     return lateness.strict_velocity_alerts(rows, size, max_count)
 
 
@@ -147,14 +149,14 @@ def combined_fraud_alerts(
     threshold: float = HIGH_VALUE_THRESHOLD,
 ) -> DataFrame:
     """High-value and velocity alerts in one table."""
-    ledger = read_ledger(spark, data_dir)
+    ledger = read_ledger(spark, data_dir, ["userId", "transactionId", "amount", "event_time"])
     velocity = windows.velocity_alerts(windows.user_window_counts(ledger, size), max_count)
     return alerts.combined_fraud_alerts(ledger, velocity, threshold)
 
 
 def audit_trail(spark: SparkSession, data_dir: str, size: str = WINDOW_SIZE, max_count: int = MAX_COUNT) -> DataFrame:
     """Audit entries for every update of type totals, window counts and velocity alerts."""
-    ledger = read_ledger(spark, data_dir).select("seq", "type", "amount", "userId", "event_time")
+    ledger = read_ledger(spark, data_dir, ["type", "amount", "userId", "event_time"])
     totals = changelog.running_type_totals(ledger)
     updates = windows.window_count_updates(ledger, size, max_count)
     entries = (

@@ -17,10 +17,12 @@ from cardflow.session import run_dir
 from cardflow.sinks.envelopes import encode_transactions as encode, to_envelopes, write_envelopes
 from cardflow.sources.tables import read_ledger
 
+RECORD_COLUMNS = ["key", "transactionId", "userId", "amount", "location", "type", "items"]
+
 
 def encode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON text per record in the topic's wire format."""
-    return encode(read_ledger(spark, data_dir), carry=["seq"])
+    return encode(read_ledger(spark, data_dir, RECORD_COLUMNS), carry=["seq"])
 
 
 def _written(spark: SparkSession, target: str, kafka_options, envelopes: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def publish_transactions(
     """
     if key_field not in ("transactionId", "userId"):
         raise ValueError("key_field must be 'transactionId' or 'userId'")
-    envelopes = to_envelopes(read_ledger(spark, data_dir), F.col(key_field), F.lit(TRANSACTIONS_TOPIC), carry=["seq"])
+    envelopes = to_envelopes(read_ledger(spark, data_dir, RECORD_COLUMNS), F.col(key_field), F.lit(TRANSACTIONS_TOPIC), carry=["seq"])
     target = destination or run_dir(spark, "publish_transactions")
     return _written(spark, target, kafka_options, envelopes).select("seq", "key", "value", "topic")
 
@@ -56,7 +58,7 @@ def write_routed(
     kafka_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Write debit and credit records to their own topics, key and payload unchanged."""
-    ledger = read_ledger(spark, data_dir)
+    ledger = read_ledger(spark, data_dir, RECORD_COLUMNS)
     routed = ledger.withColumn("_topic", maps.topic_of(F.col("type"))).filter(F.col("_topic").isNotNull())
     envelopes = to_envelopes(routed, F.col("key"), F.col("_topic"), carry=["seq"])
     target = destination or run_dir(spark, "write_routed")
@@ -80,7 +82,7 @@ def write_window_counts(
     kafka_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Write every per-user window-count update to the counts topic in its binary layout."""
-    rows = read_ledger(spark, data_dir).select("seq", "userId", "event_time")
+    rows = read_ledger(spark, data_dir, ["userId", "event_time"])
     updates = windows.window_count_updates(rows, size)
     target = destination or run_dir(spark, "write_window_counts")
     return _written(spark, target, kafka_options, window_count_envelopes(updates)).select("key", "value")

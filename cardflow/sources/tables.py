@@ -6,6 +6,11 @@ in the decoded history equal ``seq`` means one record, and in an envelope
 table equal ``(topic, partition, offset)`` means one record. A transaction
 published twice has a new ``seq`` or offset and is kept twice, as the
 original application counts it twice.
+
+Copies are identical rows, so collapsing them is a ``distinct`` over the
+columns a job needs (always including the record's identity). That runs as
+a hash aggregate with a map-side partial step, and filters on those columns
+are pushed below it to the scan.
 """
 
 from __future__ import annotations
@@ -24,16 +29,23 @@ from cardflow.session import table_path
 ENVELOPE_ID = ["topic", "partition", "offset"]
 
 
-def read_ledger(spark: SparkSession, data_dir: str, table: str = "txn_ledger") -> DataFrame:
-    """Decoded transaction history, one row per record (copies collapsed by ``seq``)."""
+def read_ledger(
+    spark: SparkSession, data_dir: str, columns: list[str] | None = None, table: str = "txn_ledger"
+) -> DataFrame:
+    """Decoded transaction history, one row per record (copies share ``seq``).
+
+    ``columns`` limits the result to ``seq`` and those columns; by default
+    every column is kept.
+    """
     rows = spark.read.schema(LEDGER).parquet(table_path(data_dir, table))
-    return rows.dropDuplicates(["seq"])
+    if columns is not None:
+        rows = rows.select(*dict.fromkeys(["seq", *columns]))
+    return rows.distinct()
 
 
 def read_envelopes(spark: SparkSession, data_dir: str, table: str = "txn_wire") -> DataFrame:
-    """Landed topic envelopes, one row per record (copies collapsed by position)."""
-    rows = spark.read.schema(ENVELOPE).parquet(table_path(data_dir, table))
-    return rows.dropDuplicates(ENVELOPE_ID)
+    """Landed topic envelopes, one row per record (copies share their position)."""
+    return spark.read.schema(ENVELOPE).parquet(table_path(data_dir, table)).distinct()
 
 
 def read_raw_envelopes(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
