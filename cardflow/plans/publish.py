@@ -14,7 +14,7 @@ from cardflow.functions.binary import long_to_bytes, window_key
 from cardflow.operators import maps, windows
 from cardflow.schema import TRANSACTIONS_TOPIC, WINDOW_COUNTS_TOPIC, WINDOW_SIZE
 from cardflow.session import run_dir
-from cardflow.sinks.envelopes import encode_transactions as encode, to_envelopes, write_envelopes
+from cardflow.sinks.envelopes import WriteReport, encode_transactions as encode, to_envelopes, write_envelopes
 from cardflow.sources.tables import read_ledger
 
 RECORD_COLUMNS = ["key", "transactionId", "userId", "amount", "location", "type", "items"]
@@ -32,6 +32,23 @@ def _written(spark: SparkSession, target: str, kafka_options, envelopes: DataFra
     return spark.read.parquet(target)
 
 
+def send_transactions(
+    spark: SparkSession,
+    data_dir: str,
+    key_field: str = "transactionId",
+    destination: str | None = None,
+    kafka_options: dict[str, str] | None = None,
+) -> WriteReport:
+    """Publish every record keyed by ``key_field`` and report where they went
+    and how many were sent (counted while writing)."""
+    if key_field not in ("transactionId", "userId"):
+        raise ValueError("key_field must be 'transactionId' or 'userId'")
+    records = read_ledger(spark, data_dir, RECORD_COLUMNS)
+    envelopes = to_envelopes(records, F.col(key_field), F.lit(TRANSACTIONS_TOPIC), carry=["seq"])
+    target = destination or run_dir(spark, "publish_transactions")
+    return write_envelopes(envelopes, target, kafka_options=kafka_options)
+
+
 def publish_transactions(
     spark: SparkSession,
     data_dir: str,
@@ -44,11 +61,11 @@ def publish_transactions(
 
     Records are not deduplicated: a transaction delivered twice is sent twice.
     """
-    if key_field not in ("transactionId", "userId"):
-        raise ValueError("key_field must be 'transactionId' or 'userId'")
-    envelopes = to_envelopes(read_ledger(spark, data_dir, RECORD_COLUMNS), F.col(key_field), F.lit(TRANSACTIONS_TOPIC), carry=["seq"])
-    target = destination or run_dir(spark, "publish_transactions")
-    return _written(spark, target, kafka_options, envelopes).select("seq", "key", "value", "topic")
+    report = send_transactions(spark, data_dir, key_field, destination, kafka_options)
+    if kafka_options:
+        records = read_ledger(spark, data_dir, RECORD_COLUMNS)
+        return to_envelopes(records, F.col(key_field), F.lit(TRANSACTIONS_TOPIC), carry=["seq"])
+    return spark.read.parquet(report.destination).select("seq", "key", "value", "topic")
 
 
 def write_routed(

@@ -18,8 +18,9 @@ def read_transactions_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_transactions_json(read_transaction_files(spark, data_dir))
 
 
-def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploaded files rejected whole, with the first reason found."""
+def rejected_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded files rejected whole, with the first reason found: the listing
+    that goes with loading the valid files."""
     return files.rejected_documents(read_transaction_files(spark, data_dir))
 
 

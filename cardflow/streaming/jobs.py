@@ -394,6 +394,7 @@ def _window_counts(rows: DataFrame, size: str, max_count: int) -> DataFrame:
 def _window_outputs(table: str) -> dict[str, Callable[[DataFrame], DataFrame]]:
     return {
         table: lambda b: b,
+        "velocity_alerts": lambda b: window_alerts(b.filter(F.col("is_alert"))),
         "user-txn-counts": lambda b: b.select(
             window_key(F.col("userId"), F.col("window_start")).alias("key"),
             long_to_bytes(F.col("txn_count")).alias("value"),

@@ -13,7 +13,7 @@ import os
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,12 +30,15 @@ def fan_out(outputs: dict[str, Callable[[DataFrame], DataFrame]], tables: dict[s
 
     ``outputs`` maps a name to a function of the micro-batch; ``tables`` maps
     the same name to its table folder. The micro-batch is persisted while its
-    outputs are written, so its source is read once.
+    outputs are written, so its source is read once; an empty micro-batch
+    (one that only moves the watermark) writes nothing.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            if batch.isEmpty():
+                return
             for name, build in outputs.items():
                 write_batch(build(batch), tables[name], batch_id)
         finally:
@@ -76,8 +79,3 @@ def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType, keys:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def last_update_per_key(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """The last row per key within one micro-batch (used where a batch may hold
-    several updates of a key)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
-    return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
