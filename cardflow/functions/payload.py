@@ -1,6 +1,6 @@
 """Decode and encode transaction payloads with built-in variant functions.
 
-Decoding follows the rules of the original JSON consumer, re-expressed with
+Decoding follows the rules of a strict JSON object mapper, expressed with
 Spark's variant functions so that it runs inside the JVM:
 
 * the text must hold exactly one JSON object, optionally surrounded by white

@@ -3,7 +3,7 @@
 Windows are epoch-aligned and half-open, ``[start, start + size)``; only
 windows holding at least one record give a row. The velocity rule flags a
 user's window holding more than ``max_count`` records, so a burst split
-across two windows can escape it, as in the original application.
+across two windows can escape it: windows are fixed, not sliding.
 """
 
 from __future__ import annotations

@@ -53,5 +53,5 @@ def publish_uploaded_files(spark: SparkSession, data_dir: str, destination: str
 
 def _written_report(spark: SparkSession, report: DataFrame, target: str) -> DataFrame:
     path = f"{target}/_report"
-    report.write.mode("overwrite").parquet(path)
+    report.write.parquet(path)
     return spark.read.parquet(path)

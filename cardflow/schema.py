@@ -82,7 +82,7 @@ TYPE_TOTAL_STORE = T.StructType(
     ]
 )
 
-# Rule defaults of the original application.
+# Rule defaults: thresholds, window size and alert count.
 HIGH_VALUE_THRESHOLD = 25000.0  # alert strictly above this amount
 LOW_VALUE_THRESHOLD = 10000.0  # drop strictly below this amount
 WINDOW_SIZE = "10 seconds"  # tumbling, epoch-aligned, zero grace

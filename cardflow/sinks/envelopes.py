@@ -2,8 +2,9 @@
 
 A destination is either a Kafka topic (pass ``kafka_options`` with at least
 ``kafka.bootstrap.servers``; each row's ``topic`` column picks the topic) or
-a Parquet folder of envelopes partitioned by topic. Folder writes overwrite
-the destination, so re-running a job leaves exactly one copy of its output.
+a Parquet folder of envelopes partitioned by topic. A folder destination
+must not exist yet: a job that is run again refuses to write a second copy
+rather than adding rows or deleting what is there.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def write_envelopes(
     if kafka_options:
         observed.select("key", "value", "topic").write.format("kafka").options(**kafka_options).save()
     else:
-        writer = observed.write.mode("overwrite")
+        writer = observed.write.mode("errorifexists")
         if partition_by_topic:
             writer = writer.partitionBy("topic")
         writer.parquet(destination)

@@ -5,7 +5,7 @@ pushdown reach the Parquet scan. Copies of one record are collapsed here:
 in the decoded history equal ``seq`` means one record, and in an envelope
 table equal ``(topic, partition, offset)`` means one record. A transaction
 published twice has a new ``seq`` or offset and is kept twice, as the
-original application counts it twice.
+live jobs count it twice.
 
 Copies are identical rows, so collapsing them is a ``distinct`` over the
 columns a job needs (always including the record's identity). That runs as

@@ -3,7 +3,7 @@
 ``decode_envelopes`` keeps every record and adds ``reason`` (null when the
 payload is valid). ``valid_transactions`` and ``invalid_payloads`` split that
 result so every record lands in exactly one of the two; ``fail_on_invalid``
-makes any invalid record fail the job, as the original consumer stops on the
+makes any invalid record fail the job, as a strict consumer stops on the
 first bad payload. All three work on batch and streaming DataFrames.
 """
 

@@ -2,7 +2,7 @@
 
 Spark's watermark is global and moves only between micro-batches, so on its
 own it keeps or drops different records depending on batch timing. This
-stateful step replays the original per-record rule exactly: per clock
+stateful step applies the per-record rule exactly: per clock
 domain (a topic partition) it keeps the stream time -- the greatest event
 time seen -- as its only state, walks each micro-batch's records in arrival
 order and flags every record whose window had closed. The result does not

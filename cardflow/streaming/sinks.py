@@ -1,15 +1,18 @@
 """Idempotent micro-batch sinks and readers of what they wrote.
 
 Spark's file sink accepts only appended rows. Jobs that emit updates, or
-several outputs per micro-batch, write inside ``foreachBatch`` to
-``<table>/batch_id=<n>`` with overwrite, so re-running a micro-batch after a
-failure replaces its own output and adds no rows. Readers take every row of
-an appended table, or the latest row per key of an update table.
+several outputs per micro-batch, write inside ``foreachBatch`` to a new
+folder ``<table>/batch_id=<n>/attempt=<id>``; nothing is ever deleted.
+Re-running a micro-batch after a failure writes another attempt of the same
+batch, and readers keep only the latest attempt of each batch, so a replay
+adds no rows. Readers then take every row of an appended table, or the
+latest row per key of an update table.
 """
 
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -18,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_ID = "batch_id"
+ATTEMPT = "attempt"
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Replace this micro-batch's slice of a table."""
-    df.write.mode("overwrite").parquet(f"{table_dir}/{BATCH_ID}={batch_id}")
+    """Write one attempt of this micro-batch's slice of a table."""
+    df.write.parquet(f"{table_dir}/{BATCH_ID}={batch_id}/{ATTEMPT}={time.time_ns()}")
 
 
 def fan_out(outputs: dict[str, Callable[[DataFrame], DataFrame]], tables: dict[str, str]):
@@ -57,11 +61,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """Every row written to a micro-batch table, with its ``batch_id``."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_ID, T.LongType())])
+    """Every row of the latest attempt of each micro-batch, with its ``batch_id``.
+
+    The latest attempt per batch comes from a small aggregate (one row per
+    batch) joined back on the batch id.
+    """
+    full = T.StructType(
+        list(schema.fields) + [T.StructField(BATCH_ID, T.LongType()), T.StructField(ATTEMPT, T.LongType())]
+    )
     if not _exists(spark, table_dir):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(table_dir)
+        return spark.createDataFrame([], full).drop(ATTEMPT)
+    rows = spark.read.schema(full).parquet(table_dir)
+    latest = rows.groupBy(BATCH_ID).agg(F.max(ATTEMPT).alias(ATTEMPT))
+    return rows.join(latest, [BATCH_ID, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
 def read_appended(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
