@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.operators.running import ROWS_PER_BUCKET, max_before
+from cardflow.operators.running import ROWS_PER_BUCKET, Buckets, max_before
 from cardflow.operators.windows import user_window_counts, velocity_alerts, with_window
 from cardflow.schema import MAX_COUNT, WINDOW_SIZE
 
@@ -29,11 +29,12 @@ def flag_late(
     order: str = "seq",
     time_col: str = "event_time",
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Records with a user, plus ``window_start``, ``window_end``,
     ``stream_time`` and ``is_late``."""
     rows = with_window(df.filter(F.col("userId").isNotNull()), time_col, size)
-    timed = max_before(rows, [domain], order, time_col, "stream_time", rows_per_bucket=rows_per_bucket)
+    timed = max_before(rows, [domain], order, time_col, "stream_time", rows_per_bucket=rows_per_bucket, buckets=buckets)
     return timed.withColumn("is_late", F.coalesce(F.col("window_end") <= F.col("stream_time"), F.lit(False)))
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cardflow.operators import aggregates, alerts, audit, changelog, filters, lateness, maps, windows
 from cardflow.schema import HIGH_VALUE_THRESHOLD, LOW_VALUE_THRESHOLD, MAX_COUNT, WINDOW_SIZE
-from cardflow.sources.tables import read_ledger
+from cardflow.operators.running import ROWS_PER_BUCKET
+from cardflow.sources.tables import ledger_buckets, read_ledger
 
 RECORD_COLUMNS = ["seq", "key", "transactionId", "userId", "amount", "location", "type", "items"]
 
@@ -31,36 +32,68 @@ def count_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.count_by_user(read_ledger(spark, data_dir, ["userId"]))
 
 
-def running_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_type_totals(
+    spark: SparkSession,
+    data_dir: str,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
     """Changelog of per-type totals in arrival order."""
     rows = read_ledger(spark, data_dir, ["type", "amount"])
-    return changelog.running_type_totals(rows).select("seq", "type", "running_total")
+    return changelog.running_type_totals(rows, buckets=ledger_buckets(spark, data_dir, rows_per_bucket)).select(
+        "seq", "type", "running_total"
+    )
 
 
-def running_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_location_counts(
+    spark: SparkSession,
+    data_dir: str,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
     """Changelog of per-location counts in arrival order."""
     rows = read_ledger(spark, data_dir, ["location"])
-    return changelog.running_counts(rows, "location").select("seq", "location", "running_count")
+    return changelog.running_counts(rows, "location", buckets=ledger_buckets(spark, data_dir, rows_per_bucket)).select(
+        "seq", "location", "running_count"
+    )
 
 
-def running_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_user_counts(
+    spark: SparkSession,
+    data_dir: str,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
     """Changelog of per-user counts in arrival order."""
     rows = read_ledger(spark, data_dir, ["userId"])
-    return changelog.running_counts(rows, "userId").select("seq", "userId", "running_count")
+    return changelog.running_counts(rows, "userId", buckets=ledger_buckets(spark, data_dir, rows_per_bucket)).select(
+        "seq", "userId", "running_count"
+    )
 
 
-def fold_by_key(spark: SparkSession, data_dir: str, init: float = 0.0, decay: float = 0.5) -> DataFrame:
+def fold_by_key(
+    spark: SparkSession,
+    data_dir: str,
+    init: float = 0.0,
+    decay: float = 0.5,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
     """Per-user decaying spend score: ``acc * decay + amount`` in arrival order from ``init``."""
     rows = read_ledger(spark, data_dir, ["userId", "amount"])
-    return changelog.fold_by_key(rows, "userId", init=init, decay=decay)
+    return changelog.fold_by_key(rows, "userId", init=init, decay=decay, buckets=ledger_buckets(spark, data_dir, rows_per_bucket))
 
 
-def high_value_filter(spark: SparkSession, data_dir: str, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
+def high_value_filter(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = HIGH_VALUE_THRESHOLD,
+) -> DataFrame:
     """Records strictly above the high-value threshold."""
     return filters.high_value_filter(read_ledger(spark, data_dir, RECORD_COLUMNS), threshold).select(*RECORD_COLUMNS)
 
 
-def exclude_low_value(spark: SparkSession, data_dir: str, threshold: float = LOW_VALUE_THRESHOLD) -> DataFrame:
+def exclude_low_value(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = LOW_VALUE_THRESHOLD,
+) -> DataFrame:
     """Records not below the low-value threshold."""
     return filters.exclude_low_value(read_ledger(spark, data_dir, RECORD_COLUMNS), threshold).select(*RECORD_COLUMNS)
 
@@ -101,44 +134,76 @@ def user_window_counts(spark: SparkSession, data_dir: str, size: str = WINDOW_SI
     return windows.user_window_counts(read_ledger(spark, data_dir, ["userId", "event_time"]), size)
 
 
-def velocity_alerts(spark: SparkSession, data_dir: str, size: str = WINDOW_SIZE, max_count: int = MAX_COUNT) -> DataFrame:
+def velocity_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    size: str = WINDOW_SIZE,
+    max_count: int = MAX_COUNT,
+) -> DataFrame:
     """User windows holding more than ``max_count`` records."""
     return windows.velocity_alerts(
         windows.user_window_counts(read_ledger(spark, data_dir, ["userId", "event_time"]), size), max_count
     )
 
 
-def window_count_updates(spark: SparkSession, data_dir: str, size: str = WINDOW_SIZE, max_count: int = MAX_COUNT) -> DataFrame:
+def window_count_updates(
+    spark: SparkSession,
+    data_dir: str,
+    size: str = WINDOW_SIZE,
+    max_count: int = MAX_COUNT,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
     """Changelog of window counts with the alert test on every update."""
     rows = read_ledger(spark, data_dir, ["userId", "event_time"])
-    updates = windows.window_count_updates(rows, size, max_count)
+    updates = windows.window_count_updates(rows, size, max_count, buckets=ledger_buckets(spark, data_dir, rows_per_bucket))
     return updates.select("seq", "userId", "window_start", "window_end", "txn_count", "is_alert")
 
 
-def drop_late_transactions(spark: SparkSession, data_dir: str, size: str = WINDOW_SIZE) -> DataFrame:
+def drop_late_transactions(
+    spark: SparkSession,
+    data_dir: str,
+    size: str = WINDOW_SIZE,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
     """Records kept by the zero-grace lateness rule."""
     rows = read_ledger(spark, data_dir, ["partition", "userId", "event_time"])
-    kept = lateness.drop_late_transactions(rows, size)
+    kept = lateness.drop_late_transactions(rows, size, buckets=ledger_buckets(spark, data_dir, rows_per_bucket))
     return kept.select("seq", "partition", "userId", "event_time", "window_start")
 
 
-def late_transaction_report(spark: SparkSession, data_dir: str, size: str = WINDOW_SIZE) -> DataFrame:
+def late_transaction_report(
+    spark: SparkSession,
+    data_dir: str,
+    size: str = WINDOW_SIZE,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
     """Records dropped by the zero-grace rule and the stream time that closed their window."""
     rows = read_ledger(spark, data_dir, ["partition", "userId", "event_time"])
-    late = lateness.late_transactions(rows, size)
+    late = lateness.late_transactions(rows, size, buckets=ledger_buckets(spark, data_dir, rows_per_bucket))
     return late.select("seq", "partition", "userId", "event_time", "window_end", "stream_time")
 
 
-def strict_window_counts(spark: SparkSession, data_dir: str, size: str = WINDOW_SIZE) -> DataFrame:
+def strict_window_counts(
+    spark: SparkSession,
+    data_dir: str,
+    size: str = WINDOW_SIZE,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
     """Per-user window counts of on-time records only."""
     rows = read_ledger(spark, data_dir, ["partition", "userId", "event_time"])
-    return lateness.strict_window_counts(rows, size)
+    return lateness.strict_window_counts(rows, size, buckets=ledger_buckets(spark, data_dir, rows_per_bucket))
 
 
-def strict_velocity_alerts(spark: SparkSession, data_dir: str, size: str = WINDOW_SIZE, max_count: int = MAX_COUNT) -> DataFrame:
+def strict_velocity_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    size: str = WINDOW_SIZE,
+    max_count: int = MAX_COUNT,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
     """Velocity alerts over on-time records, as the live job raises them."""
     rows = read_ledger(spark, data_dir, ["partition", "userId", "event_time"])
-    return lateness.strict_velocity_alerts(rows, size, max_count)
+    return lateness.strict_velocity_alerts(rows, size, max_count, buckets=ledger_buckets(spark, data_dir, rows_per_bucket))
 
 
 def combined_fraud_alerts(
@@ -154,11 +219,18 @@ def combined_fraud_alerts(
     return alerts.combined_fraud_alerts(ledger, velocity, threshold)
 
 
-def audit_trail(spark: SparkSession, data_dir: str, size: str = WINDOW_SIZE, max_count: int = MAX_COUNT) -> DataFrame:
+def audit_trail(
+    spark: SparkSession,
+    data_dir: str,
+    size: str = WINDOW_SIZE,
+    max_count: int = MAX_COUNT,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
     """Audit entries for every update of type totals, window counts and velocity alerts."""
     ledger = read_ledger(spark, data_dir, ["type", "amount", "userId", "event_time"])
-    totals = changelog.running_type_totals(ledger)
-    updates = windows.window_count_updates(ledger, size, max_count)
+    buckets = ledger_buckets(spark, data_dir, rows_per_bucket)
+    totals = changelog.running_type_totals(ledger, buckets=buckets)
+    updates = windows.window_count_updates(ledger, size, max_count, buckets=buckets)
     entries = (
         audit.type_total_entries(totals, carry=["seq"])
         .unionByName(audit.window_count_entries(updates, carry=["seq"]))

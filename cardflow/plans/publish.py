@@ -15,7 +15,7 @@ from cardflow.operators import maps, windows
 from cardflow.schema import TRANSACTIONS_TOPIC, WINDOW_COUNTS_TOPIC, WINDOW_SIZE
 from cardflow.session import run_dir
 from cardflow.sinks.envelopes import WriteReport, encode_transactions as encode, to_envelopes, write_envelopes
-from cardflow.sources.tables import read_ledger
+from cardflow.sources.tables import ledger_buckets, read_ledger
 
 RECORD_COLUMNS = ["key", "transactionId", "userId", "amount", "location", "type", "items"]
 
@@ -100,6 +100,6 @@ def write_window_counts(
 ) -> DataFrame:
     """Write every per-user window-count update to the counts topic in its binary layout."""
     rows = read_ledger(spark, data_dir, ["userId", "event_time"])
-    updates = windows.window_count_updates(rows, size)
+    updates = windows.window_count_updates(rows, size, buckets=ledger_buckets(spark, data_dir))
     target = destination or run_dir(spark, "write_window_counts")
     return _written(spark, target, kafka_options, window_count_envelopes(updates)).select("key", "value")

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardflow.operators.running import ROWS_PER_BUCKET, Buckets, plan_buckets
 from cardflow.schema import (
     ENVELOPE,
     LEDGER,
@@ -43,6 +44,19 @@ def read_ledger(
     return rows.distinct()
 
 
+def ledger_buckets(
+    spark: SparkSession, data_dir: str, rows_per_bucket: int = ROWS_PER_BUCKET, table: str = "txn_ledger"
+) -> Buckets:
+    """Arrival-order buckets sized from the stored ``seq`` column.
+
+    Reading the stored rows (copies included) sizes the buckets without the
+    shuffle that collapsing copies needs; copies only make the estimate a
+    little high.
+    """
+    stored = spark.read.schema(LEDGER).parquet(table_path(data_dir, table)).select("seq")
+    return plan_buckets(stored, "seq", rows_per_bucket)
+
+
 def read_envelopes(spark: SparkSession, data_dir: str, table: str = "txn_wire") -> DataFrame:
     """Landed topic envelopes, one row per record (copies share their position)."""
     return spark.read.schema(ENVELOPE).parquet(table_path(data_dir, table)).distinct()
