@@ -9,10 +9,10 @@ needs no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.functions.payload import BAD_VALUE, decode_variant_frame, exactly_one_json_value
+from cardflow.functions.payload import decode_variant_frame, exactly_one_json_value
 
 _BOM = "﻿"
 
@@ -31,9 +31,9 @@ def decode_documents(files: DataFrame) -> DataFrame:
     an empty one, gives one row with a null ``pos``.
 
     Elements are decoded as rows, so a large file is decoded by the same
-    vectorised stages as topic payloads. The file's verdict is a window over
-    its own rows: every row of one file comes from one input row, so the
-    window's shuffle moves no file across more tasks than its body did.
+    stages as topic payloads. The verdict per file is a partial-aggregated
+    group-by joined back on the file name, so a file holding most of the
+    elements is neither sorted nor collected in one task.
     """
     documents = _parsed_documents(files)
     rows = documents.select(
@@ -46,16 +46,17 @@ def decode_documents(files: DataFrame) -> DataFrame:
     )
     decoded = decode_variant_frame(rows, "_element")
     reason = F.coalesce(F.col("_file_reason"), F.when(F.col("pos").isNotNull(), F.col("tx.reason")))
-    per_file = Window.partitionBy("file_name")
-    first_reason = F.min_by(reason, F.when(reason.isNotNull(), F.coalesce(F.col("pos"), F.lit(-1)))).over(per_file)
-    any_error = F.max(reason.isNotNull().cast("int")).over(per_file) > 0
-    return decoded.select(
+    judged = decoded.select("file_name", "uploaded_at", F.col("pos").cast("int").alias("pos"), "tx", reason.alias("_reason"))
+    verdicts = judged.groupBy("file_name").agg(
+        F.min_by("_reason", F.when(F.col("_reason").isNotNull(), F.coalesce(F.col("pos"), F.lit(-1)))).alias("reason")
+    )
+    return judged.drop("_reason").join(verdicts, "file_name").select(
         "file_name",
         "uploaded_at",
-        F.col("pos").cast("int").alias("pos"),
+        "pos",
         "tx",
-        F.when(any_error, F.lit("rejected")).otherwise(F.lit("published")).alias("status"),
-        F.when(any_error, F.coalesce(first_reason, F.lit(BAD_VALUE))).alias("reason"),
+        F.when(F.col("reason").isNotNull(), F.lit("rejected")).otherwise(F.lit("published")).alias("status"),
+        "reason",
     )
 
 
