@@ -116,9 +116,10 @@ def _start_fan_out(
 ) -> tuple[StreamingQuery, dict[str, T.StructType]]:
     schemas = _schemas(stream, outputs)
     tables = {n: (tables or {}).get(n, ws.table(n)) for n in outputs}
+    envelope_outputs = tuple(n for n, schema in schemas.items() if {"key", "value", "topic"} <= set(schema.fieldNames()))
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(sinks.fan_out(outputs, tables))
+        .foreachBatch(sinks.fan_out(outputs, tables, ws.kafka_options, envelope_outputs))
         .option("checkpointLocation", ws.checkpoint(name))
         .trigger(**ws.trigger)
         .start()

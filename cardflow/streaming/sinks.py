@@ -29,13 +29,21 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.parquet(f"{table_dir}/{BATCH_ID}={batch_id}/{ATTEMPT}={time.time_ns()}")
 
 
-def fan_out(outputs: dict[str, Callable[[DataFrame], DataFrame]], tables: dict[str, str]):
+def fan_out(
+    outputs: dict[str, Callable[[DataFrame], DataFrame]],
+    tables: dict[str, str],
+    kafka_options: dict[str, str] | None = None,
+    kafka_outputs: tuple[str, ...] = (),
+):
     """A ``foreachBatch`` function writing each named output of a micro-batch.
 
     ``outputs`` maps a name to a function of the micro-batch; ``tables`` maps
     the same name to its table folder. The micro-batch is persisted while its
     outputs are written, so its source is read once; an empty micro-batch
-    (one that only moves the watermark) writes nothing.
+    (one that only moves the watermark) writes nothing. Outputs named in
+    ``kafka_outputs`` (envelope rows with ``key``, ``value`` and ``topic``)
+    are also sent to Kafka when ``kafka_options`` are given; Kafka delivery
+    is at least once.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -44,7 +52,10 @@ def fan_out(outputs: dict[str, Callable[[DataFrame], DataFrame]], tables: dict[s
             if batch.isEmpty():
                 return
             for name, build in outputs.items():
-                write_batch(build(batch), tables[name], batch_id)
+                rows = build(batch)
+                write_batch(rows, tables[name], batch_id)
+                if kafka_options and name in kafka_outputs:
+                    rows.select("key", "value", "topic").write.format("kafka").options(**kafka_options).save()
         finally:
             batch.unpersist()
 
