@@ -65,6 +65,9 @@ from cardflow.streaming.source import (
 # Event-time state of windowed counts is kept this long behind the newest
 # record; records later than this are outside the live jobs' guarantees.
 STATE_DELAY = "1 hour"
+# The ordered fold holds each user's not-yet-settled records for this long;
+# it bounds a hot user's state and must exceed the topic's lateness (minutes).
+FOLD_DELAY = "15 minutes"
 
 
 @dataclass
@@ -558,7 +561,7 @@ def stream_late_transaction_report(
 
 def stream_fold_by_key(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, init: float = 0.0, decay: float = 0.5,
-    watermark_delay: str = STATE_DELAY, **options
+    watermark_delay: str = FOLD_DELAY, **options
 ) -> DataFrame:
     """Per-user decaying spend score updated as transactions arrive."""
     ws = workspace(spark, "stream_fold_by_key", work_dir, **options)
