@@ -7,7 +7,6 @@ delivered twice has two ``seq`` values and counts twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardflow.operators import aggregates, alerts, audit, changelog, filters, lateness, maps, windows
 from cardflow.schema import HIGH_VALUE_THRESHOLD, LOW_VALUE_THRESHOLD, MAX_COUNT, WINDOW_SIZE
