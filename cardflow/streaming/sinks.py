@@ -102,3 +102,14 @@ def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType, keys:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+
+
+def compact_changelog(
+    spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str], snapshot_dir: str
+) -> DataFrame:
+    """Write the latest row per key of an update table to ``snapshot_dir`` (a
+    new folder) and return it; run on a schedule so readers of final values
+    scan one snapshot instead of every micro-batch's updates."""
+    sinks_latest = read_latest(spark, table_dir, schema, keys)
+    sinks_latest.write.parquet(snapshot_dir)
+    return spark.read.schema(sinks_latest.schema).parquet(snapshot_dir)

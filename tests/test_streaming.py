@@ -117,3 +117,14 @@ def test_replayed_micro_batch_adds_no_rows(spark, scratch_dir):
     assert sinks.read_appended(spark, table, batch.schema).count() == 3
     latest = sinks.read_latest(spark, table, batch.schema, ["n"]).collect()
     assert sorted(map(tuple, latest)) == [(1, "a"), (2, "b")]
+
+
+def test_compacted_changelog_equals_latest(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "table")
+    handler = sinks.fan_out({"t": lambda b: b}, {"t": table})
+    schema = "k string, n int"
+    handler(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    handler(spark.createDataFrame([("a", 2)], schema), 1)
+    struct = spark.createDataFrame([], schema).schema
+    snapshot = sinks.compact_changelog(spark, table, struct, ["k"], os.path.join(scratch_dir, "snapshot"))
+    assert sorted(map(tuple, snapshot.collect())) == [("a", 2), ("b", 1)]
