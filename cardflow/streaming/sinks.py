@@ -110,6 +110,6 @@ def compact_changelog(
     """Write the latest row per key of an update table to ``snapshot_dir`` (a
     new folder) and return it; run on a schedule so readers of final values
     scan one snapshot instead of every micro-batch's updates."""
-    sinks_latest = read_latest(spark, table_dir, schema, keys)
-    sinks_latest.write.parquet(snapshot_dir)
-    return spark.read.schema(sinks_latest.schema).parquet(snapshot_dir)
+    latest = read_latest(spark, table_dir, schema, keys)
+    latest.write.parquet(snapshot_dir)
+    return spark.read.schema(latest.schema).parquet(snapshot_dir)
