@@ -7,10 +7,12 @@ delivered twice has two ``seq`` values and counts twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardflow.operators import aggregates, alerts, audit, changelog, filters, lateness, maps, windows
 from cardflow.schema import HIGH_VALUE_THRESHOLD, LOW_VALUE_THRESHOLD, MAX_COUNT, WINDOW_SIZE
 from cardflow.operators.running import ROWS_PER_BUCKET
+from cardflow.session import run_dir
 from cardflow.sources.tables import ledger_buckets, read_ledger
 
 RECORD_COLUMNS = ["seq", "key", "transactionId", "userId", "amount", "location", "type", "items"]
@@ -76,7 +78,8 @@ def fold_by_key(
 ) -> DataFrame:
     """Per-user decaying spend score: ``acc * decay + amount`` in arrival order from ``init``."""
     rows = read_ledger(spark, data_dir, ["userId", "amount"])
-    return changelog.fold_by_key(rows, "userId", init=init, decay=decay, buckets=ledger_buckets(spark, data_dir, rows_per_bucket))
+    buckets = ledger_buckets(spark, data_dir, rows_per_bucket)
+    return changelog.fold_by_key(rows, "userId", init=init, decay=decay, buckets=buckets)
 
 
 def high_value_filter(
@@ -154,7 +157,8 @@ def window_count_updates(
 ) -> DataFrame:
     """Changelog of window counts with the alert test on every update."""
     rows = read_ledger(spark, data_dir, ["userId", "event_time"])
-    updates = windows.window_count_updates(rows, size, max_count, buckets=ledger_buckets(spark, data_dir, rows_per_bucket))
+    buckets = ledger_buckets(spark, data_dir, rows_per_bucket)
+    updates = windows.window_count_updates(rows, size, max_count, buckets=buckets)
     return updates.select("seq", "userId", "window_start", "window_end", "txn_count", "is_alert")
 
 
@@ -175,10 +179,19 @@ def late_transaction_report(
     data_dir: str,
     size: str = WINDOW_SIZE,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Records dropped by the zero-grace rule and the stream time that closed their window."""
+    """Records dropped by the zero-grace rule and the stream time that closed
+    their window. The rule runs once and writes its two outputs side by side
+    under ``output_dir``: ``flagged/is_late=false`` (kept) and
+    ``flagged/is_late=true`` (this report)."""
     rows = read_ledger(spark, data_dir, ["partition", "userId", "event_time"])
-    late = lateness.late_transactions(rows, size, buckets=ledger_buckets(spark, data_dir, rows_per_bucket))
+    flagged = lateness.flag_late(rows, size, buckets=ledger_buckets(spark, data_dir, rows_per_bucket))
+    target = f"{output_dir or run_dir(spark, 'late_transaction_report')}/flagged"
+    columns = ["seq", "partition", "userId", "event_time", "window_start", "window_end", "stream_time", "is_late"]
+    side_outputs = flagged.select(*columns)
+    side_outputs.write.partitionBy("is_late").parquet(target)
+    late = spark.read.schema(side_outputs.schema).parquet(target).filter(F.col("is_late"))
     return late.select("seq", "partition", "userId", "event_time", "window_end", "stream_time")
 
 
@@ -202,7 +215,8 @@ def strict_velocity_alerts(
 ) -> DataFrame:
     """Velocity alerts over on-time records, as the live job raises them."""
     rows = read_ledger(spark, data_dir, ["partition", "userId", "event_time"])
-    return lateness.strict_velocity_alerts(rows, size, max_count, buckets=ledger_buckets(spark, data_dir, rows_per_bucket))
+    buckets = ledger_buckets(spark, data_dir, rows_per_bucket)
+    return lateness.strict_velocity_alerts(rows, size, max_count, buckets=buckets)
 
 
 def combined_fraud_alerts(
@@ -224,8 +238,11 @@ def audit_trail(
     size: str = WINDOW_SIZE,
     max_count: int = MAX_COUNT,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Audit entries for every update of type totals, window counts and velocity alerts."""
+    """Audit entries for every update of type totals, window counts and
+    velocity alerts, written as an audit table (partitioned by entry) under
+    ``output_dir`` and returned."""
     ledger = read_ledger(spark, data_dir, ["type", "amount", "userId", "event_time"])
     buckets = ledger_buckets(spark, data_dir, rows_per_bucket)
     totals = changelog.running_type_totals(ledger, buckets=buckets)
@@ -234,5 +251,7 @@ def audit_trail(
         audit.type_total_entries(totals, carry=["seq"])
         .unionByName(audit.window_count_entries(updates, carry=["seq"]))
         .unionByName(audit.velocity_alert_entries(updates, carry=["seq"]))
-    )
-    return entries.select(*audit.AUDIT_COLUMNS)
+    ).select(*audit.AUDIT_COLUMNS)
+    target = f"{output_dir or run_dir(spark, 'audit_trail')}/audit"
+    entries.write.partitionBy("entry").parquet(target)
+    return spark.read.schema(entries.schema).parquet(target).select(*audit.AUDIT_COLUMNS)
