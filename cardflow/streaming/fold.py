@@ -18,9 +18,9 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cardflow.streaming.late_rule import _micros
 
 # The state function runs in Python workers; ship this module's code with the
 # task so executors do not need the package installed.
@@ -49,7 +49,7 @@ def decayed_fold(init: float = 0.0, decay: float = 0.5):
         for batch in batches:
             if len(batch):
                 parts.append((
-                    _micros(batch["event_time"]),
+                    batch["event_us"].to_numpy("int64"),
                     batch["partition"].to_numpy("int64"),
                     batch["offset"].to_numpy("int64"),
                     batch["amount"].to_numpy("float64"),
@@ -74,8 +74,8 @@ def fold_stream(transactions: DataFrame, watermark_delay: str, init: float = 0.0
     """Per-user decayed score as an update stream; null users are skipped."""
     rows = (
         transactions.filter("userId is not null")
-        .select("userId", "partition", "offset", "amount", "event_time")
         .withWatermark("event_time", watermark_delay)
+        .select("userId", "partition", "offset", "amount", "event_time", F.unix_micros("event_time").alias("event_us"))
     )
     return rows.groupBy("userId").applyInPandasWithState(
         decayed_fold(init, decay), FOLDED_DDL, STATE_DDL, "update", GroupStateTimeout.NoTimeout

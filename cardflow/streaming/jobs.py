@@ -25,6 +25,7 @@ Layout of the jobs:
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,12 +73,19 @@ FOLD_DELAY = "15 minutes"
 
 @dataclass
 class Workspace:
-    """Checkpoints and tables of one job."""
+    """Checkpoints and tables of one job.
+
+    ``state_partitions`` fixes the number of state partitions of the job's
+    stateful queries when they first start (a checkpoint keeps it); by
+    default it is the session's shuffle partitions, capped at twice the
+    cluster's cores.
+    """
 
     root: str
     trigger: dict = field(default_factory=lambda: {"availableNow": True})
     max_files_per_trigger: int | None = None
     kafka_options: dict[str, str] | None = None
+    state_partitions: int | None = None
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
@@ -95,6 +103,22 @@ def workspace(spark: SparkSession, job: str, work_dir: str | None = None, **opti
     return Workspace(work_dir or run_dir(spark, job), **options)
 
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession, ws: Workspace):
+    """Start queries with the workspace's number of state partitions, then
+    restore the session setting."""
+    current = spark.conf.get(_SHUFFLE_PARTITIONS)
+    wanted = ws.state_partitions or min(int(current), 2 * max(1, spark.sparkContext.defaultParallelism))
+    spark.conf.set(_SHUFFLE_PARTITIONS, str(wanted))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, current)
+
+
 def _finish(ws: Workspace, *queries: StreamingQuery) -> None:
     if not ws.runs_to_completion:
         return
@@ -120,13 +144,14 @@ def _start_fan_out(
     schemas = _schemas(stream, outputs)
     tables = {n: (tables or {}).get(n, ws.table(n)) for n in outputs}
     envelope_outputs = tuple(n for n, schema in schemas.items() if {"key", "value", "topic"} <= set(schema.fieldNames()))
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(sinks.fan_out(outputs, tables, ws.kafka_options, envelope_outputs))
         .option("checkpointLocation", ws.checkpoint(name))
         .trigger(**ws.trigger)
-        .start()
     )
+    with _state_partitions(stream.sparkSession, ws):
+        query = writer.start()
     return query, schemas
 
 
@@ -140,7 +165,9 @@ def run_landing(spark: SparkSession, data_dir: str | None, ws: Workspace) -> str
         spark, data_dir, max_files_per_trigger=ws.max_files_per_trigger, kafka_options=ws.kafka_options
     )
     landing = ws.table("landed")
-    _finish(ws, land_transactions(envelopes, landing, ws.checkpoint("landed"), ws.trigger))
+    with _state_partitions(spark, ws):
+        query = land_transactions(envelopes, landing, ws.checkpoint("landed"), ws.trigger)
+    _finish(ws, query)
     return landing
 
 
@@ -420,14 +447,15 @@ def _window_outputs(table: str) -> dict[str, Callable[[DataFrame], DataFrame]]:
 
 def _start_flags(stream: DataFrame, ws: Workspace, size: str, order: str) -> StreamingQuery:
     flagged = flag_late_stream(stream, size, order)
-    return (
+    writer = (
         flagged.writeStream.format("parquet")
         .option("path", ws.table("late_flags"))
         .option("checkpointLocation", ws.checkpoint("late_flags"))
         .outputMode("append")
         .trigger(**ws.trigger)
-        .start()
     )
+    with _state_partitions(stream.sparkSession, ws):
+        return writer.start()
 
 
 def _flags_stream(spark: SparkSession, ws: Workspace) -> DataFrame:

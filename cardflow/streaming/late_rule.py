@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cardflow.schema import WINDOW_SIZE
@@ -35,6 +36,12 @@ FLAGGED_DDL = (
     "partition int, offset long, userId string, event_time timestamp, "
     "window_start timestamp, window_end timestamp, stream_time timestamp, is_late boolean"
 )
+# Times cross into Python as epoch microseconds, so the result does not
+# depend on the session time zone.
+_FLAGGED_MICROS_DDL = (
+    "partition int, offset long, userId string, event_us long, "
+    "start_us long, end_us long, stream_us long, is_late boolean"
+)
 STATE_DDL = "stream_time_us long"
 
 
@@ -54,15 +61,6 @@ def interval_micros(size: str) -> int:
     return int(float(amount) * scale)
 
 
-def _micros(times: pd.Series) -> np.ndarray:
-    values = pd.to_datetime(times, utc=True)
-    return values.dt.tz_convert(None).to_numpy(dtype="datetime64[us]").astype("int64")
-
-
-def _timestamps(micros: np.ndarray) -> pd.Series:
-    return pd.Series(pd.to_datetime(micros, unit="us", utc=True))
-
-
 def zero_grace_flags(size: str = WINDOW_SIZE, order: str = "offset"):
     """The stateful function for ``applyInPandasWithState``, keyed by partition."""
     size_us = interval_micros(size)
@@ -72,7 +70,7 @@ def zero_grace_flags(size: str = WINDOW_SIZE, order: str = "offset"):
         if not frames:
             return
         rows = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
-        times = _micros(rows["event_time"])
+        times = rows["event_us"].to_numpy("int64")
         carried = state.get[0] if state.exists else None
         running = np.maximum.accumulate(times)
         before = np.empty_like(times)
@@ -85,17 +83,15 @@ def zero_grace_flags(size: str = WINDOW_SIZE, order: str = "offset"):
         end = start + size_us
         late = has_before & (end <= before)
         state.update((int(max(running[-1], carried if carried is not None else running[-1])),))
-        stream_time = _timestamps(np.where(has_before, before, 0))
-        stream_time[~has_before] = pd.NaT
         yield pd.DataFrame(
             {
                 "partition": rows["partition"].to_numpy(),
                 "offset": rows[order].to_numpy(),
                 "userId": rows["userId"].to_numpy(),
-                "event_time": _timestamps(times),
-                "window_start": _timestamps(start),
-                "window_end": _timestamps(end),
-                "stream_time": stream_time,
+                "event_us": times,
+                "start_us": start,
+                "end_us": end,
+                "stream_us": pd.Series(np.where(has_before, before, 0), dtype="Int64").where(has_before),
                 "is_late": late,
             }
         )
@@ -109,11 +105,23 @@ def flag_late_stream(transactions: DataFrame, size: str = WINDOW_SIZE, order: st
     ``order`` is the arrival column within a partition (``offset`` for the
     topic, ``seq`` for replayed history); it is returned as ``offset``.
     """
-    rows = transactions.filter("userId is not null").select("partition", order, "userId", "event_time")
-    return rows.groupBy("partition").applyInPandasWithState(
+    rows = transactions.filter("userId is not null").select(
+        "partition", order, "userId", F.unix_micros("event_time").alias("event_us")
+    )
+    flagged = rows.groupBy("partition").applyInPandasWithState(
         zero_grace_flags(size, order),
-        FLAGGED_DDL,
+        _FLAGGED_MICROS_DDL,
         STATE_DDL,
         "append",
         GroupStateTimeout.NoTimeout,
     )
+    return flagged.select(
+        "partition",
+        "offset",
+        "userId",
+        F.timestamp_micros("event_us").alias("event_time"),
+        F.timestamp_micros("start_us").alias("window_start"),
+        F.timestamp_micros("end_us").alias("window_end"),
+        F.timestamp_micros("stream_us").alias("stream_time"),
+        "is_late",
+    )
