@@ -128,3 +128,19 @@ def test_compacted_changelog_equals_latest(spark, scratch_dir):
     struct = spark.createDataFrame([], schema).schema
     snapshot = sinks.compact_changelog(spark, table, struct, ["k"], os.path.join(scratch_dir, "snapshot"))
     assert sorted(map(tuple, snapshot.collect())) == [("a", 2), ("b", 1)]
+
+
+def test_late_rule_ignores_session_time_zone(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "topic")
+    os.makedirs(source)
+    write_topic_files(source, LATE_FILES)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        result = jobs.velocity_stream_job(spark, source, work_dir=os.path.join(scratch_dir, "work"))
+        rows = [(r.userId, r.window_start, r.txn_count) for r in result.collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    starts = sorted((user, start.timestamp() % 60, count) for user, start, count in rows)
+    assert [(u, c) for u, _, c in starts] == [("A", 4), ("B", 2), ("B", 1)]
+    assert len(rows) == 3
