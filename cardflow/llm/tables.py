@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.session import shared_dir, table_path
+from cardflow.session import run_dir, table_path
 
 #: A word is a run of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -17,10 +17,11 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read from there,
-    so that a lost executor costs a re-read instead of a recomputation."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    """``df`` written once under the shared checkpoint folder and read from
+    there, so that a lost executor costs a re-read instead of a recomputation."""
+    path = run_dir(df.sparkSession, "corpus")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def word_count(text: Column) -> Column:
