@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from zlib import crc32
@@ -34,8 +35,24 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, tier int, step_id long"
 
 
+class _Words(dict):
+    """Ids of words as they follow a space, encoded when first met."""
+
+    def __init__(self, bpe: tiktoken.Encoding):
+        super().__init__()
+        self._bpe = bpe
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise LookupError("white space beside a space joins the next piece")
+        ids = array("I", self._bpe.encode_ordinary(" " + word)).tobytes()
+        if len(self) < CACHED_WORDS:
+            self[word] = ids
+        return ids
+
+
 class TextEncoder:
-    """Byte-level BPE ids of whole texts, as little-endian unsigned 32-bit bytes.
+    """Byte-level BPE ids of whole texts, as unsigned 32-bit integers in bytes.
 
     A space between two visible characters always starts a new piece, so words
     are encoded once and looked up afterwards. Texts with other white space
@@ -46,24 +63,16 @@ class TextEncoder:
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
-        self._words: dict[str, bytes] = {}
-
-    def _whole(self, text: str) -> bytes:
-        return self._bpe.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        self._words = _Words(self._bpe)
 
     def encode(self, text: str) -> bytes:
         first, *rest = text.split(" ")
-        if END_OF_TEXT in text or any(not w or w[0].isspace() or w[-1].isspace() for w in (first, *rest)):
-            return self._whole(text)
-        known, out = self._words, [self._whole(first)]
-        for word in rest:
-            ids = known.get(word)
-            if ids is None:
-                ids = self._whole(" " + word)
-                if len(known) < CACHED_WORDS:
-                    known[word] = ids
-            out.append(ids)
-        return b"".join(out)
+        if END_OF_TEXT not in text and first and not first[-1].isspace():
+            try:
+                return array("I", self._bpe.encode_ordinary(first)).tobytes() + b"".join(map(self._words.__getitem__, rest))
+            except LookupError:
+                pass
+        return array("I", self._bpe.encode(text, allowed_special="all")).tobytes()
 
 
 def pack_lengths(lengths: list[int], window: int = WINDOW) -> list[list[tuple[int, int, int]]]:
