@@ -93,50 +93,71 @@ class GramModel:
         return float(1 / (1 + np.exp(-(self.slope * raw + self.offset))))
 
 
-def _logistic(rows: np.ndarray, slots: np.ndarray, shares: np.ndarray, labels: np.ndarray, passes: int = 200) -> np.ndarray:
-    """Weights of a ridge-penalised logistic regression over sparse shares, by
-    gradient steps scaled to each slot's own past gradients."""
-    size = 2 << HASH_BITS
+Grams = tuple[np.ndarray, np.ndarray]
+
+
+def _blocks(texts: list[Grams], size: int = 256) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``(text, slot, share)`` of every n-gram, some texts at a time, so that a
+    pass over them needs little memory beside them."""
+    return [
+        (
+            np.repeat(np.arange(len(part)), [len(slots) for slots, _ in part]),
+            np.concatenate([slots for slots, _ in part]),
+            np.concatenate([shares for _, shares in part]),
+        )
+        for part in (texts[at : at + size] for at in range(0, len(texts), size))
+    ]
+
+
+def _raw(blocks: list[tuple[np.ndarray, ...]], weights: np.ndarray) -> Iterator[np.ndarray]:
+    for texts, slots, shares in blocks:
+        yield np.bincount(texts, weights[slots] * shares)
+
+
+def _logistic(texts: list[Grams], labels: np.ndarray, passes: int = 80) -> np.ndarray:
+    """Weights of a ridge-penalised logistic regression over shares, by gradient
+    steps scaled to each slot's own past gradients."""
+    size, blocks = 2 << HASH_BITS, _blocks(texts)
     weights, past, offset = np.zeros(size), np.full(size, 1e-12), 0.0
     for _ in range(passes):
-        fitted = np.bincount(rows, weights[slots] * shares, len(labels)) + offset
-        error = labels - 1 / (1 + np.exp(-fitted))
-        offset += error.mean()
-        gradient = np.bincount(slots, error[rows] * shares, size) / len(labels) - 1e-9 * weights
+        gradient, missed, at = -1e-9 * weights * len(labels), 0.0, 0
+        for (rows, slots, shares), raw in zip(blocks, _raw(blocks, weights)):
+            error = labels[at : at + len(raw)] - 1 / (1 + np.exp(-raw - offset))
+            gradient += np.bincount(slots, error[rows] * shares, size)
+            missed, at = missed + error.sum(), at + len(raw)
+        gradient /= len(labels)
+        offset += missed / len(labels)
         past += gradient**2
         weights += gradient / np.sqrt(past)
     return weights + offset  # shares sum to 1, so the offset can sit in every slot
 
 
-def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> GramModel:
-    """Fit on ``(slots, shares)`` of each text. One row in four is held back to
-    calibrate the scores as probabilities. With one label only, or no rows, the
-    chance is constant."""
-    share = (labels.sum() + 0.5) / (len(labels) + 1)
-    constant = GramModel(np.zeros(2 << HASH_BITS, np.float32), 0.0, float(np.log(share / (1 - share))))
-    held = np.arange(len(labels)) % 4 == 3
-    if len(np.unique(labels[~held])) < 2:
-        return constant
-    flat = lambda keep: (
-        np.repeat(np.arange(keep.sum()), [len(s) for (s, _), k in zip(texts, keep) if k]),
-        np.concatenate([s for (s, _), k in zip(texts, keep) if k]),
-        np.concatenate([v for (_, v), k in zip(texts, keep) if k]),
-    )
-    weights = _logistic(*flat(~held), labels[~held])
-    if not held.any():
-        return GramModel(weights.astype(np.float32), 1.0, 0.0)
-    rows, slots, shares = flat(held)
-    raw = np.bincount(rows, weights[slots] * shares, held.sum())
-    slope, offset = 1.0, 0.0
+def _calibrate(raw: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Slope and offset that turn raw scores into chances, by Newton steps with
+    a weak prior, so that separable rows stay finite."""
     centre, width = raw.mean(), raw.std() + 1e-9
     x = np.stack([(raw - centre) / width, np.ones(len(raw))], axis=1)
-    line = np.zeros(2)
-    for _ in range(50):  # Newton steps with a weak prior, so separable rows stay finite
+    line, prior = np.zeros(2), np.array([0.1, 0.01])
+    for _ in range(50):
         chance = 1 / (1 + np.exp(-x @ line))
-        curve = (x * (chance * (1 - chance))[:, None]).T @ x + np.diag([0.1, 0.01])
-        line += np.linalg.solve(curve, x.T @ (labels[held] - chance) - [0.1, 0.01] * line)
-    slope, offset = line[0] / width, line[1] - line[0] * centre / width
-    return GramModel(weights.astype(np.float32), float(slope), float(offset))
+        curve = (x * (chance * (1 - chance))[:, None]).T @ x + np.diag(prior)
+        line += np.linalg.solve(curve, x.T @ (labels - chance) - prior * line)
+    return float(line[0] / width), float(line[1] - line[0] * centre / width)
+
+
+def fit(texts: list[Grams], labels: np.ndarray) -> GramModel:
+    """Fit on ``(slots, shares)`` of each text. One row in four is held back to
+    calibrate the scores as probabilities. Texts without n-grams are left out.
+    With one label only, or no rows, the chance is constant."""
+    filled = np.array([len(slots) > 0 for slots, _ in texts], bool)
+    texts, labels = [t for t, some in zip(texts, filled) if some], labels[filled]
+    held = np.arange(len(labels)) % 4 == 3
+    if len(np.unique(labels[~held])) < 2 or not held.any():
+        share = (labels.sum() + 0.5) / (len(labels) + 1)
+        return GramModel(np.zeros(2 << HASH_BITS, np.float32), 0.0, float(np.log(share / (1 - share))))
+    weights = _logistic([t for t, back in zip(texts, held) if not back], labels[~held])
+    raw = np.concatenate(list(_raw(_blocks([t for t, back in zip(texts, held) if back]), weights)))
+    return GramModel(weights.astype(np.float32), *_calibrate(raw, labels[held]))
 
 
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality") -> GramModel:
