@@ -11,7 +11,7 @@ where they meet. Copies share a fingerprint and are collapsed first.
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,7 @@ from cardflow.llm.components import component_roots
 from cardflow.llm.tables import saved
 
 HASH_SEED = 42
-HASHES_AT_ONCE = 1 << 16
+HASHES_AT_ONCE = 255 << 8
 CODE_BITS = 31
 
 
@@ -33,15 +33,15 @@ def fingerprint_of(text: str | None, shingle_words: int) -> int:
     words = (text or "").encode().lower().split()
     if not words:
         return 0
-    joined = b" ".join(words)
-    ends = list(accumulate(map(len, words), lambda at, size: at + 1 + size))
-    starts = [0, *(end + 1 for end in ends)]
-    pairs = list(zip(starts, ends[shingle_words - 1 :])) or [(0, len(joined))]
-    ones = np.zeros(64, np.int64)
-    for k in range(0, len(pairs), HASHES_AT_ONCE):
-        hashes = np.array([xxh64_intdigest(joined[a:b], HASH_SEED) for a, b in pairs[k : k + HASHES_AT_ONCE]], "<u8")
-        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, np.uint32)
-    return int(np.packbits(2 * ones > len(pairs), bitorder="little").view("<i8")[0])
+    shingles = map(b" ".join, zip(*(words[k:] for k in range(shingle_words)))) if len(words) >= shingle_words else iter([b" ".join(words)])
+    total, ones = max(len(words) - shingle_words + 1, 1), np.zeros(64, np.int64)
+    hashed = map(xxh64_intdigest, shingles, repeat(HASH_SEED))
+    for _ in range(0, total, HASHES_AT_ONCE):
+        hashes = np.fromiter(islice(hashed, HASHES_AT_ONCE), np.uint64)
+        # One byte for each bit; up to 255 of them are added without overflow, eight at a time.
+        bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").view(np.uint64).reshape(-1, 8)
+        ones += np.add.reduceat(bits, np.arange(0, len(bits), 255)).view(np.uint8).sum(0, np.int64)
+    return int(np.packbits(2 * ones > total, bitorder="little").view("<i8")[0])
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -55,16 +55,18 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     return simhash(text)
 
 
-def _anchors(half: str) -> tuple[str, str]:
-    """SQL for the nearest codeword of a 31-bit word, and for every codeword
-    within two bits of it."""
+def _syndrome(half: str) -> str:
+    """SQL for the place of the bit that parts a 31-bit word from its nearest
+    codeword; 0 for codewords."""
     parity = [sum(1 << (p - 1) for p in range(1, CODE_BITS + 1) if p >> j & 1) for j in range(5)]
-    syndrome = " + ".join(f"bit_count({half} & {mask}L) % 2 * {1 << j}" for j, mask in enumerate(parity))
-    home = f"if(({syndrome}) = 0, {half}, {half} ^ shiftleft(1L, cast({syndrome} as int) - 1))"
-    two_away = f"""transform(
-        filter(sequence(1, {CODE_BITS}), p -> ({syndrome}) > 0 and (p ^ cast({syndrome} as int)) > p),
-        p -> {half} ^ shiftleft(1L, p - 1) ^ shiftleft(1L, (p ^ cast({syndrome} as int)) - 1))"""
-    return home, f"concat(array({home}), {two_away})"
+    return " + ".join(f"bit_count({half} & {mask}L) % 2 * {1 << j}" for j, mask in enumerate(parity))
+
+
+#: The nearest codeword of ``word`` with syndrome ``off``, and all codewords within two bits.
+HOME = "if(off = 0, word, word ^ shiftleft(1L, off - 1))"
+REACH = f"""concat(array({HOME}), transform(
+    filter(sequence(1, {CODE_BITS}), p -> off > 0 and (p ^ off) > p),
+    p -> word ^ shiftleft(1L, p - 1) ^ shiftleft(1L, (p ^ off) - 1)))"""
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -76,10 +78,9 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
         "fingerprint",
         "explode(array(named_struct('part', 0, 'word', fingerprint & 2147483647L),"
         " named_struct('part', 1, 'word', shiftrightunsigned(fingerprint, 32) & 2147483647L))) as half",
-    ).selectExpr("fingerprint", "half.part as part", "half.word as word")
-    home, reach = _anchors("word")
-    left = halves.selectExpr("fingerprint as a", "part", f"{home} as anchor")
-    right = halves.selectExpr("fingerprint as b", "part", f"explode({reach}) as anchor")
+    ).selectExpr("fingerprint", "half.part as part", "half.word as word", f"cast({_syndrome('half.word')} as int) as off")
+    left = halves.selectExpr("fingerprint as a", "part", f"{HOME} as anchor")
+    right = halves.selectExpr("fingerprint as b", "part", f"explode({REACH}) as anchor")
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
     return left.alias("l").join(
         right.alias("r"), (F.col("l.part") == F.col("r.part")) & (F.col("l.anchor") == F.col("r.anchor")) & near
@@ -121,12 +122,7 @@ def one_per_group(
 ) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, that of its smallest
     id; columns are unchanged."""
-    marked = docs.withColumn("_fingerprint", fingerprint(F.col(text_col), shingle_words))
-    own = saved(marked.groupBy(F.col("_fingerprint").alias("fingerprint")).agg(F.min(id_col).alias("id")))
-    groups = fingerprint_groups(own, max_distance).withColumnsRenamed({"fingerprint": "_own", "group": "_group", "component_id": "_lowest"})
-    return (
-        marked.join(groups, F.col("_fingerprint") == F.col("_own"))
-        .where(F.col(id_col).eqNullSafe(F.col("_lowest")))
-        .dropDuplicates(["_group"])
-        .select(*docs.columns)
-    )
+    marked = saved(docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")))
+    groups = fingerprint_groups(saved(marked.groupBy("fingerprint").agg(F.min("id").alias("id"))), max_distance)
+    lowest = F.col("id").eqNullSafe(F.col("component_id"))
+    return marked.join(groups, "fingerprint").where(lowest).dropDuplicates(["group"]).select("row.*")
