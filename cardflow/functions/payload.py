@@ -318,8 +318,14 @@ def _checked_frame(df: DataFrame, variant: str, out: str) -> DataFrame:
 
 
 def exactly_one_json_value(text: Column) -> Column:
-    """True when ``text`` is one JSON value with nothing but white space around it."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    """True when ``text`` is one JSON value with nothing but white space around it.
+
+    The length of an array is read up to its closing bracket. A text that closes
+    the added bracket itself has one length whatever follows it, so it can't
+    pass with and without a further element.
+    """
+    length = lambda end: F.json_array_length(F.concat(F.lit("["), text, F.lit(end)))
+    return F.coalesce((length("]") == 1) & (length(",0]") == 2), F.lit(False))
 
 
 def decode_frame(df: DataFrame, text: str, missing: str, out: str = "tx") -> DataFrame:

@@ -121,6 +121,24 @@ def max_before(
     return joined.withColumn(out, F.greatest(F.col("_carried"), local)).drop("_carried", _BUCKET)
 
 
+def compose_steps(steps: Column) -> Column:
+    """The affine map (``m``, ``b``) of a list of steps ``acc * m + a``, taken in
+    the order of the fields before ``m``."""
+    identity = F.struct(F.lit(1.0).alias("m"), F.lit(0.0).alias("b"))
+
+    def compose(acc: Column, step: Column) -> Column:
+        return F.struct((acc["m"] * step["m"]).alias("m"), (acc["b"] * step["m"] + step["a"]).alias("b"))
+
+    return F.aggregate(F.array_sort(steps), identity, compose)
+
+
+def fold_slices(slices: DataFrame, keys: list[str], init: float, out: str) -> DataFrame:
+    """Apply each key's maps (``m``, ``b``) to ``init`` in the order of ``o``."""
+    per_key = slices.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("o", "m", "b"))).alias("_maps"))
+    folded = F.aggregate("_maps", F.lit(float(init)), lambda acc, part: acc * part["m"] + part["b"])
+    return per_key.select(*keys, folded.alias(out))
+
+
 def affine_fold(
     df: DataFrame,
     keys: list[str],
@@ -151,20 +169,7 @@ def affine_fold(
             "_step"
         ),
     )
-    identity = F.struct(F.lit(1.0).alias("m"), F.lit(0.0).alias("b"))
-
-    def compose(acc: Column, step: Column) -> Column:
-        return F.struct((acc["m"] * step["m"]).alias("m"), (acc["b"] * step["m"] + step["a"]).alias("b"))
-
     per_bucket = rows.groupBy(*keys, _BUCKET).agg(
-        F.aggregate(F.array_sort(F.collect_list("_step")), identity, compose).alias("_map")
-    )
-    per_key = per_bucket.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(_BUCKET).alias("o"), F.col("_map").alias("f")))).alias("_maps")
+        compose_steps(F.collect_list("_step")).alias("_map")
     )
-    folded = F.aggregate(
-        "_maps",
-        F.lit(float(init)),
-        lambda acc, part: acc * part["f"]["m"] + part["f"]["b"],
-    )
-    return per_key.select(*keys, folded.alias(out))
+    return fold_slices(per_bucket.select(*keys, F.col(_BUCKET).alias("o"), "_map.m", "_map.b"), keys, init, out)

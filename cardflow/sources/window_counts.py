@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from cardflow.functions.binary import bytes_to_long
 
 WINDOW_MILLIS = 10_000
+#: Window starts of the years 1 to 9999; other values are no time at all.
+FIRST_START, LAST_START = -62_135_596_800_000, 253_402_214_400_000
 
 
 def _start_millis():
@@ -28,6 +30,7 @@ def well_formed(window_millis: int = WINDOW_MILLIS):
     return F.coalesce(
         (F.length("key") >= 9)
         & (F.pmod(_start_millis(), F.lit(window_millis)) == 0)
+        & _start_millis().between(FIRST_START, LAST_START)
         & F.is_valid_utf8(_user_text())
         & (F.length("value") == 8),
         F.lit(False),

@@ -1,82 +1,34 @@
 """Per-user ordered fold on a stream: a decaying spend score.
 
 Records are folded in arrival order -- by timestamp, then partition, then
-offset. A record may arrive after a later-stamped one, so each user's state
-keeps the folded value of everything older than the watermark plus the
-records not yet behind it. Every micro-batch emits the score of the whole
-ordered history, so the final value is independent of micro-batch
-boundaries as long as records are no later than the watermark delay.
+offset -- however late they arrive. Each step ``acc * decay + amount`` is an
+affine map, and affine maps compose, so the stream keeps one map per user and
+slice of time. A late record changes only its own slice; readers compose the
+slices of a user in order. No state row holds more than one slice of a user.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-
-# The state function runs in Python workers; ship this module's code with the
-# task so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-FOLDED_DDL = "userId string, folded double"
-STATE_DDL = "acc double, ts array<long>, part array<int>, off array<long>, amount array<double>"
-
 
-def _fold(acc: float, amounts: np.ndarray, decay: float) -> float:
-    for value in amounts.tolist():
-        acc = acc * decay + value
-    return acc
+from cardflow.operators.running import compose_steps, fold_slices
 
+SLICE = "1 minute"
 
-def decayed_fold(init: float = 0.0, decay: float = 0.5):
-    """The stateful function for ``applyInPandasWithState``, keyed by user."""
 
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            acc, ts, part, off, amount = state.get
-            parts = [(np.asarray(ts or [], "int64"), np.asarray(part or [], "int64"),
-                      np.asarray(off or [], "int64"), np.asarray(amount or [], "float64"))]
-        else:
-            acc, parts = init, []
-        for batch in batches:
-            if len(batch):
-                parts.append((
-                    batch["event_us"].to_numpy("int64"),
-                    batch["partition"].to_numpy("int64"),
-                    batch["offset"].to_numpy("int64"),
-                    batch["amount"].to_numpy("float64"),
-                ))
-        if parts:
-            ts, part, off, amount = (np.concatenate(column) for column in zip(*parts))
-        else:
-            ts = part = off = np.empty(0, "int64")
-            amount = np.empty(0, "float64")
-        order = np.lexsort((off, part, ts))
-        ts, part, off, amount = ts[order], part[order], off[order], amount[order]
-        settled = ts < state.getCurrentWatermarkMs() * 1000
-        acc = _fold(float(acc), amount[settled], decay)
-        waiting = ~settled
-        state.update((acc, ts[waiting].tolist(), part[waiting].tolist(), off[waiting].tolist(), amount[waiting].tolist()))
-        yield pd.DataFrame({"userId": [key[0]], "folded": [_fold(acc, amount[waiting], decay)]})
-
-    return step
-
-
-def fold_stream(transactions: DataFrame, watermark_delay: str, init: float = 0.0, decay: float = 0.5) -> DataFrame:
-    """Per-user decayed score as an update stream; null users are skipped."""
-    rows = (
+def slice_maps(transactions: DataFrame, decay: float = 0.5, size: str = SLICE) -> DataFrame:
+    """The affine map (``m``, ``b``) of each user's records in a slice of time,
+    as an update stream; null users are skipped."""
+    step = F.struct("event_time", "partition", "offset", F.lit(float(decay)).alias("m"), F.col("amount").alias("a"))
+    return (
         transactions.filter("userId is not null")
-        .withWatermark("event_time", watermark_delay)
-        .select("userId", "partition", "offset", "amount", "event_time", F.unix_micros("event_time").alias("event_us"))
-    )
-    return rows.groupBy("userId").applyInPandasWithState(
-        decayed_fold(init, decay), FOLDED_DDL, STATE_DDL, "update", GroupStateTimeout.NoTimeout
+        .groupBy("userId", F.window("event_time", size).alias("w"))
+        .agg(compose_steps(F.collect_list(step)).alias("f"))
+        .select("userId", F.col("w.start").alias("slice"), "f.m", "f.b")
     )
+
+
+def folded_scores(slices: DataFrame, init: float = 0.0) -> DataFrame:
+    """Each user's score over all slices: ``userId`` and ``folded``."""
+    return fold_slices(slices.select("userId", F.col("slice").alias("o"), "m", "b"), ["userId"], init, "folded")

@@ -51,10 +51,11 @@ from cardflow.schema import (
 from cardflow.session import run_dir
 from cardflow.sources.wire import DECODED_COLUMNS
 from cardflow.streaming import sinks
-from cardflow.streaming.fold import fold_stream
-from cardflow.streaming.late_rule import FLAGGED_DDL, flag_late_stream
+from cardflow.streaming.fold import folded_scores, slice_maps
+from cardflow.streaming.late_rule import FLAGGED, flag_batches
 from cardflow.streaming.source import (
     LANDED,
+    MAX_FILE_AGE,
     decoded_stream,
     envelope_stream,
     land_transactions,
@@ -63,12 +64,7 @@ from cardflow.streaming.source import (
     ledger_stream,
 )
 
-# Event-time state of windowed counts is kept this long behind the newest
-# record; records later than this are outside the live jobs' guarantees.
-STATE_DELAY = "1 hour"
-# The ordered fold holds each user's not-yet-settled records for this long;
-# it bounds a hot user's state and must exceed the topic's lateness (minutes).
-FOLD_DELAY = "15 minutes"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass
@@ -77,8 +73,7 @@ class Workspace:
 
     ``state_partitions`` fixes the number of state partitions of the job's
     stateful queries when they first start (a checkpoint keeps it); by
-    default it is the session's shuffle partitions, capped at twice the
-    cluster's cores.
+    default it is the session's shuffle partitions.
     """
 
     root: str
@@ -103,20 +98,21 @@ def workspace(spark: SparkSession, job: str, work_dir: str | None = None, **opti
     return Workspace(work_dir or run_dir(spark, job), **options)
 
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
-
 @contextmanager
-def _state_partitions(spark: SparkSession, ws: Workspace):
-    """Start queries with the workspace's number of state partitions, then
-    restore the session setting."""
-    current = spark.conf.get(_SHUFFLE_PARTITIONS)
-    wanted = ws.state_partitions or min(int(current), 2 * max(1, spark.sparkContext.defaultParallelism))
-    spark.conf.set(_SHUFFLE_PARTITIONS, str(wanted))
+def _state_settings(spark: SparkSession, ws: Workspace):
+    """Start queries with the workspace's number of state partitions and with
+    state on disk rather than in the heap, then restore the session's settings."""
+    wanted = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
+    if ws.state_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(ws.state_partitions)
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, current)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def _finish(ws: Workspace, *queries: StreamingQuery) -> None:
@@ -150,7 +146,7 @@ def _start_fan_out(
         .option("checkpointLocation", ws.checkpoint(name))
         .trigger(**ws.trigger)
     )
-    with _state_partitions(stream.sparkSession, ws):
+    with _state_settings(stream.sparkSession, ws):
         query = writer.start()
     return query, schemas
 
@@ -165,7 +161,7 @@ def run_landing(spark: SparkSession, data_dir: str | None, ws: Workspace) -> str
         spark, data_dir, max_files_per_trigger=ws.max_files_per_trigger, kafka_options=ws.kafka_options
     )
     landing = ws.table("landed")
-    with _state_partitions(spark, ws):
+    with _state_settings(spark, ws):
         query = land_transactions(envelopes, landing, ws.checkpoint("landed"), ws.trigger)
     _finish(ws, query)
     return landing
@@ -409,8 +405,7 @@ def _start_counts(stream: DataFrame, ws: Workspace, key: str, table: str) -> tup
 
 def _window_counts(rows: DataFrame, size: str, max_count: int) -> DataFrame:
     counted = (
-        rows.withWatermark("event_time", STATE_DELAY)
-        .groupBy("userId", F.window("event_time", size).alias("w"))
+        rows.groupBy("userId", F.window("event_time", size).alias("w"))
         .agg(F.count(F.lit(1)).alias("txn_count"))
     )
     return counted.select(
@@ -446,23 +441,21 @@ def _window_outputs(table: str) -> dict[str, Callable[[DataFrame], DataFrame]]:
 
 
 def _start_flags(stream: DataFrame, ws: Workspace, size: str, order: str) -> StreamingQuery:
-    flagged = flag_late_stream(stream, size, order)
     writer = (
-        flagged.writeStream.format("parquet")
-        .option("path", ws.table("late_flags"))
+        stream.writeStream.foreachBatch(flag_batches(ws.table("late_flags"), ws.table("late_clocks"), size, order))
         .option("checkpointLocation", ws.checkpoint("late_flags"))
-        .outputMode("append")
         .trigger(**ws.trigger)
     )
-    with _state_partitions(stream.sparkSession, ws):
+    with _state_settings(stream.sparkSession, ws):
         return writer.start()
 
 
 def _flags_stream(spark: SparkSession, ws: Workspace) -> DataFrame:
-    reader = spark.readStream.schema(FLAGGED_DDL)
+    """Flagged records; those that a replayed micro-batch wrote again count once."""
+    reader = spark.readStream.schema(FLAGGED).option("maxFileAge", MAX_FILE_AGE)
     if ws.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", ws.max_files_per_trigger)
-    return reader.parquet(ws.table("late_flags"))
+    return reader.parquet(f"{ws.table('late_flags')}/*/*").dropDuplicates(["partition", "offset"])
 
 
 def _start_strict_counts(spark: SparkSession, ws: Workspace, size: str, max_count: int) -> tuple[StreamingQuery, dict]:
@@ -570,7 +563,7 @@ def velocity_stream_job(
 
 def late_records(spark: SparkSession, ws: Workspace) -> DataFrame:
     """Records the zero-grace rule dropped, from a velocity job's flag table."""
-    flags = spark.read.schema(FLAGGED_DDL).parquet(ws.table("late_flags"))
+    flags = sinks.read_appended(spark, ws.table("late_flags"), FLAGGED)
     return flags.filter(F.col("is_late")).select(
         "partition", "offset", "userId", F.col("event_time").alias("timestamp"), "window_end", "stream_time"
     )
@@ -589,15 +582,16 @@ def stream_late_transaction_report(
 
 def stream_fold_by_key(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, init: float = 0.0, decay: float = 0.5,
-    watermark_delay: str = FOLD_DELAY, **options
+    **options
 ) -> DataFrame:
-    """Per-user decaying spend score updated as transactions arrive."""
+    """Per-user decaying spend score over all records, however late they arrive."""
     ws = workspace(spark, "stream_fold_by_key", work_dir, **options)
     landing = run_landing(spark, data_dir, ws)
-    scores = fold_stream(_landed(spark, ws, landing), watermark_delay, init, decay)
-    query, schemas = _start_fan_out(scores, ws, "scores", {"scores": lambda b: b}, "update")
+    slices = slice_maps(_landed(spark, ws, landing), decay)
+    query, schemas = _start_fan_out(slices, ws, "score_slices", {"score_slices": lambda b: b}, "update")
     _finish(ws, query)
-    return sinks.read_latest(spark, ws.table("scores"), schemas["scores"], ["userId"])
+    latest = sinks.read_latest(spark, ws.table("score_slices"), schemas["score_slices"], ["userId", "slice"])
+    return folded_scores(latest, init)
 
 
 APP_COLUMNS = ["output", "subject", "window_start", "window_end", "total_amount", "txn_count", "is_alert"]

@@ -1,127 +1,70 @@
 """The zero-grace lateness rule on a stream, applied per record.
 
 Spark's watermark is global and moves only between micro-batches, so on its
-own it keeps or drops different records depending on batch timing. This
-stateful step applies the per-record rule exactly: per clock
-domain (a topic partition) it keeps the stream time -- the greatest event
-time seen -- as its only state, walks each micro-batch's records in arrival
-order and flags every record whose window had closed. The result does not
-depend on micro-batch boundaries.
-
-Each group is one partition's slice of one micro-batch; bound it with the
-source's per-trigger limit (``maxOffsetsPerTrigger`` or
-``maxFilesPerTrigger``).
+own it keeps or drops different records depending on batch timing. Here each
+micro-batch goes through the batch form of the rule
+(:func:`cardflow.operators.lateness.flag_late`), which splits a busy partition
+over many tasks. What earlier micro-batches contribute is one row per
+partition and micro-batch: its last offset and its greatest event time.
+
+Records of a partition must arrive in offset order from one micro-batch to the
+next, as a topic delivers them; within a micro-batch any order will do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import sys
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
+from cardflow.operators.lateness import flag_late
 from cardflow.schema import WINDOW_SIZE
-
-# The state function runs in Python workers; ship this module's code with the
-# task so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-FLAGGED_DDL = (
-    "partition int, offset long, userId string, event_time timestamp, "
-    "window_start timestamp, window_end timestamp, stream_time timestamp, is_late boolean"
+from cardflow.streaming import sinks
+
+FLAGGED = (
+    T.StructType()
+    .add("partition", "integer")
+    .add("offset", "long")
+    .add("userId", "string")
+    .add("event_time", "timestamp")
+    .add("window_start", "timestamp")
+    .add("window_end", "timestamp")
+    .add("stream_time", "timestamp")
+    .add("is_late", "boolean")
 )
-# Times cross into Python as epoch microseconds, so the result does not
-# depend on the session time zone.
-_FLAGGED_MICROS_DDL = (
-    "partition int, offset long, userId string, event_us long, "
-    "start_us long, end_us long, stream_us long, is_late boolean"
-)
-STATE_DDL = "stream_time_us long"
-
-
-def interval_micros(size: str) -> int:
-    """Microseconds in an interval such as ``10 seconds`` or ``1 day``."""
-    amount, unit = size.split()
-    unit = unit.lower().rstrip("s")
-    scale = {
-        "microsecond": 1,
-        "millisecond": 1_000,
-        "second": 1_000_000,
-        "minute": 60_000_000,
-        "hour": 3_600_000_000,
-        "day": 86_400_000_000,
-        "week": 604_800_000_000,
-    }[unit]
-    return int(float(amount) * scale)
-
-
-def zero_grace_flags(size: str = WINDOW_SIZE, order: str = "offset"):
-    """The stateful function for ``applyInPandasWithState``, keyed by partition."""
-    size_us = interval_micros(size)
-
-    def flag(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
-        times = rows["event_us"].to_numpy("int64")
-        carried = state.get[0] if state.exists else None
-        running = np.maximum.accumulate(times)
-        before = np.empty_like(times)
-        before[0] = carried if carried is not None else np.iinfo(np.int64).min
-        before[1:] = running[:-1]
-        if carried is not None:
-            before = np.maximum(before, carried)
-        has_before = before != np.iinfo(np.int64).min
-        start = np.floor_divide(times, size_us) * size_us
-        end = start + size_us
-        late = has_before & (end <= before)
-        state.update((int(max(running[-1], carried if carried is not None else running[-1])),))
-        yield pd.DataFrame(
-            {
-                "partition": rows["partition"].to_numpy(),
-                "offset": rows[order].to_numpy(),
-                "userId": rows["userId"].to_numpy(),
-                "event_us": times,
-                "start_us": start,
-                "end_us": end,
-                "stream_us": pd.Series(np.where(has_before, before, 0), dtype="Int64").where(has_before),
-                "is_late": late,
-            }
-        )
-
-    return flag
-
-
-def flag_late_stream(transactions: DataFrame, size: str = WINDOW_SIZE, order: str = "offset") -> DataFrame:
-    """Records with a user, flagged by the zero-grace rule (append output).
-
-    ``order`` is the arrival column within a partition (``offset`` for the
-    topic, ``seq`` for replayed history); it is returned as ``offset``.
-    """
-    rows = transactions.filter("userId is not null").select(
-        "partition", order, "userId", F.unix_micros("event_time").alias("event_us")
-    )
-    flagged = rows.groupBy("partition").applyInPandasWithState(
-        zero_grace_flags(size, order),
-        _FLAGGED_MICROS_DDL,
-        STATE_DDL,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return flagged.select(
-        "partition",
-        "offset",
-        "userId",
-        F.timestamp_micros("event_us").alias("event_time"),
-        F.timestamp_micros("start_us").alias("window_start"),
-        F.timestamp_micros("end_us").alias("window_end"),
-        F.timestamp_micros("stream_us").alias("stream_time"),
-        "is_late",
-    )
+CLOCKS = T.StructType().add("partition", "integer").add("last_offset", "long").add("latest", "timestamp")
+
+
+def carried_clocks(spark: SparkSession, clocks_dir: str, batch_id: int) -> DataFrame:
+    """Greatest event time per partition before micro-batch ``batch_id``."""
+    earlier = sinks.read_table(spark, clocks_dir, CLOCKS).where(F.col(sinks.BATCH_ID) < batch_id)
+    return earlier.groupBy("partition").agg(F.max("latest").alias("_carried"))
+
+
+def flag_batches(flags_dir: str, clocks_dir: str, size: str = WINDOW_SIZE, order: str = "offset") -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes every record with a user, flagged
+    by the rule. ``order`` is the arrival column within a partition; it is
+    written as ``offset``."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.filter("userId is not null").select("partition", order, "userId", "event_time").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if rows.isEmpty():
+                return
+            timed = flag_late(rows, size, order=order).join(F.broadcast(carried_clocks(spark, clocks_dir, batch_id)), "partition", "left")
+            stream_time = F.greatest("stream_time", "_carried")
+            flagged = timed.withColumn("stream_time", stream_time).select(
+                "partition", F.col(order).alias("offset"), "userId", "event_time", "window_start", "window_end", "stream_time",
+                F.coalesce(F.col("window_end") <= F.col("stream_time"), F.lit(False)).alias("is_late"),
+            )
+            sinks.write_batch(flagged, flags_dir, batch_id)
+            clocks = rows.groupBy("partition").agg(F.max(order).alias("last_offset"), F.max("event_time").alias("latest"))
+            sinks.write_batch(clocks, clocks_dir, batch_id)
+        finally:
+            rows.unpersist()
+
+    return handle

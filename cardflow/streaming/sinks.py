@@ -11,7 +11,6 @@ latest row per key of an update table.
 
 from __future__ import annotations
 
-import os
 import time
 from collections.abc import Callable
 
@@ -62,13 +61,12 @@ def fan_out(
     return handle
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.replace("file:", "", 1))
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def matching_paths(spark: SparkSession, pattern: str) -> int:
+    """Number of files and folders that match a path pattern, asked of the file
+    system that the path belongs to."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return len(found or [])
 
 
 def read_table(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
@@ -80,7 +78,7 @@ def read_table(spark: SparkSession, table_dir: str, schema: T.StructType) -> Dat
     full = T.StructType(
         list(schema.fields) + [T.StructField(BATCH_ID, T.LongType()), T.StructField(ATTEMPT, T.LongType())]
     )
-    if not _exists(spark, table_dir):
+    if not matching_paths(spark, table_dir):
         return spark.createDataFrame([], full).drop(ATTEMPT)
     rows = spark.read.schema(full).parquet(table_dir)
     latest = rows.groupBy(BATCH_ID).agg(F.max(ATTEMPT).alias(ATTEMPT))

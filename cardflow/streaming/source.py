@@ -1,11 +1,10 @@
 """Streaming sources: the transactions topic and its decoded landing table.
 
 ``envelope_stream`` reads envelopes from Kafka (when given options) or from a
-folder of landed envelope files. ``land_transactions`` is the one query that
-reads the topic: it collapses copies of a record, decodes every payload and
-writes valid and quarantined rows to one landing table through Spark's
-exactly-once file sink. Every stateful job reads that table as a stream, so
-the topic is read and decoded once however many jobs consume it.
+folder of landed envelope files. ``land_transactions`` decodes every payload and writes valid and
+quarantined rows to a landing table through Spark's exactly-once file sink.
+The stateful queries of a job all read that table as a stream, so a job reads
+and decodes the topic once.
 """
 
 from __future__ import annotations
@@ -16,10 +15,10 @@ from pyspark.sql import types as T
 
 from cardflow.schema import ENVELOPE, ITEMS, LEDGER, TRANSACTIONS_TOPIC
 from cardflow.sources.wire import DECODED_COLUMNS, decode_envelopes
+from cardflow.streaming.sinks import matching_paths
 
-# Copies of one envelope share their timestamp; state for collapsing them is
-# kept this long behind the newest timestamp seen.
-DEDUPE_DELAY = "1 hour"
+# A file counts as new whatever its age beside files read before it.
+MAX_FILE_AGE = "36500d"
 
 LANDED = T.StructType(
     [
@@ -41,11 +40,22 @@ LANDED = T.StructType(
 )
 
 
+def _table_stream(spark: SparkSession, schema: T.StructType, source_dir: str, table: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Files of ``<source_dir>/<table>*.parquet``, each a file or a folder of
+    files, in modification order. A missing table is an error."""
+    path = f"{source_dir.rstrip('/')}/{table}*.parquet"
+    if not matching_paths(spark, path):
+        raise FileNotFoundError(path)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
 def envelope_stream(
     spark: SparkSession,
     source_dir: str | None = None,
     *,
-    file_glob: str = "txn_wire*.parquet",
     max_files_per_trigger: int | None = None,
     kafka_options: dict[str, str] | None = None,
     topic: str = TRANSACTIONS_TOPIC,
@@ -53,8 +63,10 @@ def envelope_stream(
     """Envelopes of the transactions topic as a stream.
 
     With ``kafka_options`` (``kafka.bootstrap.servers`` and the like) the topic
-    is subscribed directly; otherwise envelope Parquet files matching
-    ``file_glob`` in ``source_dir`` are read in modification order.
+    is subscribed directly; its offsets are unique. Otherwise the landed
+    envelopes ``txn_wire*.parquet`` in ``source_dir`` are read, files or folders
+    of files, and verbatim copies of an envelope (same topic, partition and
+    offset) are collapsed, however far apart they arrive.
     """
     if kafka_options:
         raw = (
@@ -64,46 +76,34 @@ def envelope_stream(
             .load()
         )
         return raw.select(*[f.name for f in ENVELOPE.fields])
-    reader = spark.readStream.schema(ENVELOPE).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    landed = _table_stream(spark, ENVELOPE, source_dir, "txn_wire", max_files_per_trigger)
+    return landed.dropDuplicates(["topic", "partition", "offset"])
 
 
 def ledger_stream(
     spark: SparkSession,
     source_dir: str,
     *,
-    file_glob: str = "txn_ledger*.parquet",
     max_files_per_trigger: int | None = None,
-    dedupe_delay: str = DEDUPE_DELAY,
 ) -> DataFrame:
     """Decoded history replayed as a stream, copies of a record (equal ``seq``) collapsed."""
-    reader = spark.readStream.schema(LEDGER).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(source_dir)
-    return rows.withWatermark("event_time", dedupe_delay).dropDuplicatesWithinWatermark(["seq"])
-
-
-def distinct_records(envelopes: DataFrame, dedupe_delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Collapse verbatim copies of an envelope (same topic, partition and offset)."""
-    return envelopes.withWatermark("timestamp", dedupe_delay).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"]
-    )
+    return _table_stream(spark, LEDGER, source_dir, "txn_ledger", max_files_per_trigger).dropDuplicates(["seq"])
 
 
-def decoded_stream(envelopes: DataFrame, dedupe_delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Every distinct record with decoded fields, raw bytes, ``reason`` and ``is_valid``."""
-    decoded = decode_envelopes(distinct_records(envelopes, dedupe_delay))
+def decoded_stream(envelopes: DataFrame) -> DataFrame:
+    """Every record with decoded fields, raw bytes, ``reason`` and ``is_valid``."""
+    decoded = decode_envelopes(envelopes)
     return decoded.withColumn("is_valid", F.col("reason").isNull())
 
 
 def land_transactions(envelopes: DataFrame, landing_dir: str, checkpoint_dir: str, trigger: dict | None = None):
     """Start the landing query: decoded rows, valid and quarantined, written
-    exactly once to ``landing_dir`` partitioned by ``is_valid``."""
+    exactly once to ``landing_dir`` partitioned by ``is_valid``. Only rejected
+    rows keep their raw bytes."""
+    decoded = decoded_stream(envelopes)
+    raw = {c: F.when(~F.col("is_valid"), F.col(c)) for c in ("raw_key", "raw_value")}
     query = (
-        decoded_stream(envelopes)
+        decoded.withColumns(raw)
         .writeStream.format("parquet")
         .partitionBy("is_valid")
         .option("path", landing_dir)
@@ -115,7 +115,7 @@ def land_transactions(envelopes: DataFrame, landing_dir: str, checkpoint_dir: st
 
 def landed_stream(spark: SparkSession, landing_dir: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Valid landed transactions as a stream (``DECODED_COLUMNS``)."""
-    reader = spark.readStream.schema(LANDED)
+    reader = spark.readStream.schema(LANDED).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir).filter(F.col("is_valid")).select(*DECODED_COLUMNS)

@@ -10,6 +10,7 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from cardflow.streaming import jobs, sinks
 from samples import at
@@ -101,8 +102,7 @@ def test_fold_independent_of_batches(spark, scratch_dir):
     source = os.path.join(scratch_dir, "topic")
     os.makedirs(source)
     write_topic_files(source, LATE_FILES)
-    split = jobs.stream_fold_by_key(spark, source, work_dir=os.path.join(scratch_dir, "a"), max_files_per_trigger=1,
-                                    watermark_delay="1 hour")
+    split = jobs.stream_fold_by_key(spark, source, work_dir=os.path.join(scratch_dir, "a"), max_files_per_trigger=1)
     whole = jobs.stream_fold_by_key(spark, source, work_dir=os.path.join(scratch_dir, "b"))
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, whole.collect()))
 
@@ -144,3 +144,48 @@ def test_late_rule_ignores_session_time_zone(spark, scratch_dir):
     starts = sorted((user, start.timestamp() % 60, count) for user, start, count in rows)
     assert [(u, c) for u, _, c in starts] == [("A", 4), ("B", 2), ("B", 1)]
     assert len(rows) == 3
+
+
+# Seconds weeks apart, newest first: every later file is older than all state.
+DISTANT_FILES = [
+    [("A", 2_419_200), ("B", 2_419_201)],
+    [("A", 1_209_600), ("A", 1_209_601), ("A", 1_209_602), ("A", 1_209_603)],
+    [("A", 1), ("B", 2), ("A", 3)],
+]
+FINAL_RESULTS = {
+    "read_transaction_stream": 9, "high_value_alert_job": 3, "user_count_job": 2, "materialized_user_window_counts": 5, "stream_fold_by_key": 2,
+}
+
+
+@pytest.mark.parametrize("name", FINAL_RESULTS)
+def test_old_files_and_restarts_lose_nothing(spark, scratch_dir, name):
+    job = getattr(jobs, name)
+    source, work = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "work")
+    os.makedirs(source)
+    offset = write_topic_files(source, DISTANT_FILES[:2])
+    job(spark, source, work_dir=work, max_files_per_trigger=1)
+    write_topic_files(source, DISTANT_FILES[2:], first_offset=offset, start_index=2)
+    write_topic_files(source, DISTANT_FILES[:1], start_index=3)  # copies of the first envelopes
+    resumed = job(spark, source, work_dir=work, max_files_per_trigger=1)
+    once = job(spark, source, work_dir=os.path.join(scratch_dir, "once"))
+    assert sorted(map(str, resumed.collect())) == sorted(map(str, once.collect()))
+    assert once.count() == FINAL_RESULTS[name]
+
+
+def test_table_in_a_folder_of_files(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "txn_wire.parquet")
+    os.makedirs(table)
+    write_topic_files(table, LATE_FILES)
+    assert jobs.read_transaction_stream(spark, scratch_dir).count() == 10
+    with pytest.raises(FileNotFoundError):
+        jobs.read_transaction_stream(spark, table + "-missing")
+
+
+def test_late_rule_remembers_earlier_runs(spark, scratch_dir):
+    source, work = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "work")
+    os.makedirs(source)
+    offset = write_topic_files(source, LATE_FILES[:2])
+    jobs.velocity_stream_job(spark, source, work_dir=work)
+    write_topic_files(source, LATE_FILES[2:], first_offset=offset, start_index=2)
+    resumed = jobs.velocity_stream_job(spark, source, work_dir=work)
+    assert window_counts(resumed) == [("A", 0, 4), ("B", 10, 2), ("B", 20, 1)]
