@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cardflow.sources import wire
+from cardflow.sources.window_counts import malformed_window_counts
 from cardflow.sinks.envelopes import encode_transactions
 from samples import envelopes, ledger, sample_payload
 
@@ -24,6 +25,10 @@ CASES = [
     (b'{"userId":7}', None),
     (b'{"items":[{"quantity":1.9}]}', None),
     (b'  \n {"type":"debit"} \n', None),
+    (b'{"userId":"a"}]', "malformed_json"),
+    (b'{"userId":"a"}] junk', "malformed_json"),
+    (b'{"userId":"a"}],[1', "malformed_json"),
+    (b'{"userId":"a"},{"userId":"b"}] x', "malformed_json"),
     (b'{"userId":"a","zz":1}', "unknown_field"),
     (b'{"items":[{"itemId":"x","color":"red"}]}', "unknown_field"),
     (b'{bad', "malformed_json"),
@@ -99,3 +104,9 @@ def test_encode_then_decode_round_trips(spark, rows):
             assert decoded[name] == original[name]
         assert decoded.amount == original.amount or (math.isnan(decoded.amount) and math.isnan(original.amount))
         assert decoded["items"] == original["items"]
+
+
+def test_window_start_outside_the_calendar_is_malformed(spark):
+    key = b"12345678" + (9_223_372_036_854_770_000).to_bytes(8, "big")
+    rows = spark.createDataFrame([(bytearray(key), bytearray(8))], "key binary, value binary")
+    assert malformed_window_counts(rows).count() == 1
