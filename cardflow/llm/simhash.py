@@ -123,6 +123,9 @@ def one_per_group(
     """``docs`` with one row of each near-duplicate group, that of its smallest
     id; columns are unchanged."""
     marked = saved(docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")))
-    groups = fingerprint_groups(saved(marked.groupBy("fingerprint").agg(F.min("id").alias("id"))), max_distance)
-    lowest = F.col("id").eqNullSafe(F.col("component_id"))
-    return marked.join(groups, "fingerprint").where(lowest).dropDuplicates(["group"]).select("row.*")
+    first = saved(marked.groupBy("fingerprint").agg(F.min("id").alias("id")))
+    groups = fingerprint_groups(first, max_distance).join(first, "fingerprint").where(F.col("id").eqNullSafe(F.col("component_id")))
+    kept = groups.groupBy("group").agg(F.min_by(F.struct("id", "fingerprint"), "fingerprint").alias("kept")).select("group", "kept.*")
+    # Ids spread the copies of a common text, which share one fingerprint, over all tasks.
+    same = marked["id"].eqNullSafe(kept["id"]) & (marked["fingerprint"] == kept["fingerprint"])
+    return marked.join(kept, same).dropDuplicates(["group"]).select("row.*")
