@@ -10,7 +10,7 @@ from cardflow.plans import history, publish, topic, uploads, window_log
 from cardflow.streaming import jobs
 
 _MODULES = (history, topic, uploads, window_log, publish, jobs)
-_HELPERS = {"decoded_topic", "valid_transactions", "write_quarantine", "window_count_envelopes", "send_transactions",
+_HELPERS = {"decoded_topic", "valid_transactions", "land_decoded", "window_count_envelopes", "send_transactions",
             "workspace", "run_landing", "quarantined_records", "late_records"}
 
 

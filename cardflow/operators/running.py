@@ -41,6 +41,10 @@ class Buckets:
         return F.floor((F.col(order) - F.lit(self.low)) / F.lit(self.width)).cast("long")
 
 
+#: Everything in one bucket, for keys that hold few rows each.
+ONE_BUCKET = Buckets(0, 1, 1)
+
+
 def plan_buckets(df: DataFrame, order: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Buckets:
     """Size buckets from the order column's range and the row count.
 
@@ -51,7 +55,7 @@ def plan_buckets(df: DataFrame, order: str, rows_per_bucket: int = ROWS_PER_BUCK
         F.min(order).alias("low"), F.max(order).alias("high"), F.count(F.lit(1)).alias("n")
     ).first()
     if stats is None or stats["n"] == 0 or stats["low"] is None:
-        return Buckets(0, 1, 1)
+        return ONE_BUCKET
     n_buckets = max(1, math.ceil(stats["n"] / rows_per_bucket))
     span = int(stats["high"]) - int(stats["low"]) + 1
     width = max(1, math.ceil(span / n_buckets))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.operators.running import ROWS_PER_BUCKET, Buckets, running_aggregate
+from cardflow.operators.running import ONE_BUCKET, running_aggregate
 from cardflow.schema import MAX_COUNT, WINDOW_SIZE
 
 
@@ -48,13 +48,10 @@ def window_count_updates(
     *,
     order: str = "seq",
     time_col: str = "event_time",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Changelog of window counts: after each record, its window's new count
-    and the alert test on that update (a window can alert at 4 and again at 5)."""
+    and the alert test on that update (a window can alert at 4 and again at 5).
+    A user's window is short, so it needs no buckets."""
     rows = with_window(df.filter(F.col("userId").isNotNull()), time_col, size)
-    updates = running_aggregate(
-        rows, ["userId", "window_start"], order, None, "txn_count", rows_per_bucket=rows_per_bucket, buckets=buckets
-    )
+    updates = running_aggregate(rows, ["userId", "window_start"], order, None, "txn_count", buckets=ONE_BUCKET)
     return updates.withColumn("is_alert", F.col("txn_count") > F.lit(max_count))

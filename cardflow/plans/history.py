@@ -153,12 +153,9 @@ def window_count_updates(
     data_dir: str,
     size: str = WINDOW_SIZE,
     max_count: int = MAX_COUNT,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Changelog of window counts with the alert test on every update."""
-    rows = read_ledger(spark, data_dir, ["userId", "event_time"])
-    buckets = ledger_buckets(spark, data_dir, rows_per_bucket)
-    updates = windows.window_count_updates(rows, size, max_count, buckets=buckets)
+    updates = windows.window_count_updates(read_ledger(spark, data_dir, ["userId", "event_time"]), size, max_count)
     return updates.select("seq", "userId", "window_start", "window_end", "txn_count", "is_alert")
 
 
@@ -227,9 +224,9 @@ def combined_fraud_alerts(
     threshold: float = HIGH_VALUE_THRESHOLD,
 ) -> DataFrame:
     """High-value and velocity alerts in one table."""
-    ledger = read_ledger(spark, data_dir, ["userId", "transactionId", "amount", "event_time"])
-    velocity = windows.velocity_alerts(windows.user_window_counts(ledger, size), max_count)
-    return alerts.combined_fraud_alerts(ledger, velocity, threshold)
+    transactions = read_ledger(spark, data_dir, ["userId", "transactionId", "amount"])
+    counts = windows.user_window_counts(read_ledger(spark, data_dir, ["userId", "event_time"]), size)
+    return alerts.combined_fraud_alerts(transactions, windows.velocity_alerts(counts, max_count), threshold)
 
 
 def audit_trail(
@@ -246,7 +243,7 @@ def audit_trail(
     ledger = read_ledger(spark, data_dir, ["type", "amount", "userId", "event_time"])
     buckets = ledger_buckets(spark, data_dir, rows_per_bucket)
     totals = changelog.running_type_totals(ledger, buckets=buckets)
-    updates = windows.window_count_updates(ledger, size, max_count, buckets=buckets)
+    updates = windows.window_count_updates(ledger.select("seq", "userId", "event_time"), size, max_count)
     entries = (
         audit.type_total_entries(totals, carry=["seq"])
         .unionByName(audit.window_count_entries(updates, carry=["seq"]))

@@ -2,11 +2,13 @@
 
 Outputs are written to a Kafka topic when ``kafka_options`` are given, else to
 an envelope folder partitioned by topic; the job returns the written records
-read back from the folder. Folder writes overwrite, so a replay adds no rows.
+read back from the folder. A folder must not exist yet, so a replay adds no rows.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from cardflow.operators import maps, windows
 from cardflow.schema import TRANSACTIONS_TOPIC, WINDOW_COUNTS_TOPIC, WINDOW_SIZE
 from cardflow.session import run_dir
 from cardflow.sinks.envelopes import WriteReport, encode_transactions as encode, to_envelopes, write_envelopes
-from cardflow.sources.tables import ledger_buckets, read_ledger
+from cardflow.sources.tables import read_ledger
+
+log = logging.getLogger(__name__)
 
 RECORD_COLUMNS = ["key", "transactionId", "userId", "amount", "location", "type", "items"]
 
@@ -46,7 +50,9 @@ def send_transactions(
     records = read_ledger(spark, data_dir, RECORD_COLUMNS)
     envelopes = to_envelopes(records, F.col(key_field), F.lit(TRANSACTIONS_TOPIC), carry=["seq"])
     target = destination or run_dir(spark, "publish_transactions")
-    return write_envelopes(envelopes, target, kafka_options=kafka_options)
+    report = write_envelopes(envelopes, target, kafka_options=kafka_options)
+    log.info("sent %d records to %s", report.records, TRANSACTIONS_TOPIC if kafka_options else target)
+    return report
 
 
 def publish_transactions(
@@ -57,7 +63,8 @@ def publish_transactions(
     kafka_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Publish every record to the transactions topic keyed by ``key_field``
-    (``transactionId`` or ``userId``); returns the records as written.
+    (``transactionId`` or ``userId``); returns the records as written and logs
+    how many were sent (:func:`send_transactions` returns that number).
 
     Records are not deduplicated: a transaction delivered twice is sent twice.
     """
@@ -82,9 +89,9 @@ def write_routed(
     return _written(spark, target, kafka_options, envelopes).select("seq", "topic", "key", "value")
 
 
-def window_count_envelopes(updates: DataFrame) -> DataFrame:
-    """Binary key and value of each window-count update."""
-    return updates.select(
+def window_count_envelopes(counts: DataFrame) -> DataFrame:
+    """Binary key and value of each window count."""
+    return counts.select(
         window_key(F.col("userId"), F.col("window_start")).alias("key"),
         long_to_bytes(F.col("txn_count")).alias("value"),
         F.lit(WINDOW_COUNTS_TOPIC).alias("topic"),
@@ -98,8 +105,11 @@ def write_window_counts(
     destination: str | None = None,
     kafka_options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Write every per-user window-count update to the counts topic in its binary layout."""
-    rows = read_ledger(spark, data_dir, ["userId", "event_time"])
-    updates = windows.window_count_updates(rows, size, buckets=ledger_buckets(spark, data_dir))
+    """Write every per-user window count to the counts topic in its binary layout.
+
+    The updates of a window are merged into its final count. Tasks write side by
+    side, so this alone keeps an older count from arriving after a newer one.
+    """
+    counts = windows.user_window_counts(read_ledger(spark, data_dir, ["userId", "event_time"]), size)
     target = destination or run_dir(spark, "write_window_counts")
-    return _written(spark, target, kafka_options, window_count_envelopes(updates)).select("key", "value")
+    return _written(spark, target, kafka_options, window_count_envelopes(counts)).select("key", "value")

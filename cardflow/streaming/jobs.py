@@ -203,16 +203,18 @@ def _stateless_job(
     outputs: dict[str, Callable[[DataFrame], DataFrame]],
     work_dir: str | None,
     options: dict,
+    tables: dict[str, str] | None = None,
 ) -> tuple[Workspace, dict[str, T.StructType]]:
     """Decode the topic and write ``outputs`` of the valid records plus the
-    quarantine from one ``foreachBatch`` per micro-batch."""
+    quarantine from one ``foreachBatch`` per micro-batch. ``tables`` gives the
+    folders of outputs that don't go to the workspace."""
     ws = workspace(spark, job, work_dir, **options)
     envelopes = envelope_stream(
         spark, data_dir, max_files_per_trigger=ws.max_files_per_trigger, kafka_options=ws.kafka_options
     )
     writers = {name: (lambda build: lambda b: build(_valid(b)))(build) for name, build in outputs.items()}
     writers["quarantine"] = _quarantine
-    query, schemas = _start_fan_out(decoded_stream(envelopes), ws, job, writers)
+    query, schemas = _start_fan_out(decoded_stream(envelopes), ws, job, writers, tables=tables)
     _finish(ws, query)
     return ws, schemas
 
@@ -235,9 +237,15 @@ def _tap(level: str, entry: str, subject: str, value: Callable[[], F.Column], me
 
 
 def high_value_alert_job(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, threshold: float = HIGH_VALUE_THRESHOLD, **options
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    threshold: float = HIGH_VALUE_THRESHOLD,
+    destination: str | None = None,
+    **options,
 ) -> DataFrame:
-    """Raise an alert for every transaction strictly above ``threshold``."""
+    """Raise an alert for every transaction strictly above ``threshold``, written
+    to the folder ``destination`` (in the workspace by default)."""
 
     def main(valid: DataFrame) -> DataFrame:
         return filters.high_value_filter(valid, threshold).select(
@@ -253,8 +261,9 @@ def high_value_alert_job(
                          F.lit(" of "), F.col("amount").cast("string"), F.lit(" by user "),
                          F.coalesce("userId", F.lit("null"))),
     )
-    ws, schemas = _stateless_job(spark, data_dir, "high_value_alert_job", _with_audit(main, audit), work_dir, options)
-    return _result(spark, ws, schemas)
+    tables = {"output": destination} if destination else None
+    ws, schemas = _stateless_job(spark, data_dir, "high_value_alert_job", _with_audit(main, audit), work_dir, options, tables)
+    return sinks.read_appended(spark, destination or ws.table("output"), schemas["output"])
 
 
 def large_transaction_log_job(

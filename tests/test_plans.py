@@ -13,7 +13,7 @@ BATCH_JOBS = [
     (module, name)
     for module in (history, topic, uploads, window_log)
     for name, fn in inspect.getmembers(module, inspect.isfunction)
-    if fn.__module__ == module.__name__ and not name.startswith("_") and name not in ("write_quarantine",)
+    if fn.__module__ == module.__name__ and not name.startswith("_") and name not in ("land_decoded",)
 ] + [(publish, "encode_transactions")]
 
 

@@ -55,7 +55,7 @@ def test_running_counts_match_brute_force(spark):
 def test_window_updates_match_brute_force(spark):
     rows = made_up_rows()
     df = ledger(spark, rows)
-    got = {r.seq: r.txn_count for r in windows.window_count_updates(df, rows_per_bucket=11).collect()}
+    got = {r.seq: r.txn_count for r in windows.window_count_updates(df).collect()}
     state, expected = {}, {}
     for r in sorted(rows, key=lambda r: r["seq"]):
         if r["userId"] is None:

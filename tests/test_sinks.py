@@ -11,7 +11,7 @@ from cardflow.functions.binary import bytes_to_long
 from cardflow.operators import changelog, maps, windows
 from cardflow.plans import history, publish, topic, uploads
 from cardflow.sources import files, wire
-from cardflow.sources.tables import read_ledger, read_transaction_files
+from cardflow.sources.tables import read_ledger, read_transaction_files, read_type_total_store, read_user_count_store
 from cardflow.streaming import jobs
 
 
@@ -53,6 +53,26 @@ def test_publish_keys_and_count(spark, sf001):
         assert sent.filter(F.col("topic") != "transactions").count() == 0
 
 
+def test_publishing_reports_the_records_sent(spark, sf001, scratch_dir):
+    report = publish.send_transactions(spark, sf001, destination=f"{scratch_dir}/sent")
+    assert report.records == spark.read.parquet(report.destination).count() == read_ledger(spark, sf001).count()
+
+
+def test_resumed_stores_can_be_resumed_again(spark, sf001, scratch_dir):
+    jobs_and_stores = ((topic.resume_type_totals, read_type_total_store), (topic.resume_user_counts, read_user_count_store))
+    for number, (resume, read_store) in enumerate(jobs_and_stores):
+        target = f"{scratch_dir}/{number}"
+        resumed = resume(spark, sf001, target)
+        assert sorted(map(str, read_store(spark, target).collect())) == sorted(map(str, resumed.collect()))
+        rejected = wire.invalid_payloads(spark.read.parquet(f"{target}/decoded"))
+        assert rejected.count() == topic.quarantine_bad_payloads(spark, sf001).count() > 0
+
+
+def test_alerts_go_to_their_destination(spark, sf001, scratch_dir):
+    raised = jobs.high_value_alert_job(spark, sf001, destination=f"{scratch_dir}/alerts").count()
+    assert raised == spark.read.parquet(f"{scratch_dir}/alerts").count() > 0
+
+
 def test_write_routed_matches_route_by_type(spark, sf001):
     written = publish.write_routed(spark, sf001)
     routed = history.route_by_type(spark, sf001)
@@ -61,7 +81,7 @@ def test_write_routed_matches_route_by_type(spark, sf001):
     assert by_topic == {"debit_transactions": by_branch["debit"], "credit_transactions": by_branch["credit"]}
 
 
-def test_window_count_updates_obey_laws(spark, sf001):
+def test_written_window_counts_are_final_and_unique(spark, sf001):
     written = publish.write_window_counts(spark, sf001)
     decoded = written.select(
         F.expr("cast(substring(key, 1, length(key) - 8) as string)").alias("userId"),
@@ -72,6 +92,7 @@ def test_window_count_updates_obey_laws(spark, sf001):
     expected = history.user_window_counts(spark, sf001).select(
         "userId", F.unix_millis("window_start").alias("start_ms"), "txn_count"
     )
+    assert decoded.count() == per_window.count()
     joined = per_window.join(expected, ["userId", "start_ms"], "full_outer")
     assert joined.filter(F.col("last").isNull() | F.col("txn_count").isNull()).count() == 0
     assert joined.filter((F.col("last") != F.col("txn_count")) | (F.col("first") < 1)).count() == 0
