@@ -57,7 +57,7 @@ def _group_grams(texts: pd.Series, order: int) -> tuple[list[list[np.ndarray]],
     return grams, *np.unique(flat, return_inverse=True, return_counts=True)
 
 
-def score_documents(docs: DataFrame, order: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``n_words``, ``log_score`` (natural logarithm, summed over the
     words) and ``perplexity`` (per word) of every whole text.
 
