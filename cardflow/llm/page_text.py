@@ -1,25 +1,32 @@
 """Main text of web pages by differencing against the nearest page of the host.
 
-Pages are ordered by host and URL path. The text lines of each page outside
-its marked article are aligned with those of its neighbour by a longest common
-subsequence, and the shared lines, the site's template, are deleted. Elements
-that never hold main text (menus, forms, adverts, comments and the like) go
-whether shared or not; lines inside the marked article always stay. A page
-without a marked article keeps all lines that its neighbour does not share.
+Elements that never hold main text (menus, forms, adverts, comments and the
+like) are left out. Where a page marks its article, the lines inside are its
+main text. All other pages are ordered by host and URL path, their lines are
+aligned with those of the nearest different page by a longest common
+subsequence, and the shared lines, the site's template, are deleted.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.llm.tables import saved
+
+#: Pages that share this much of their text are copies of each other.
+COPY_SHARE = 0.8
+
 #: Elements whose text ends at the closing tag whatever stands between.
 RAW = {"script", "style", "title", "textarea", "noscript", "iframe", "template", "xmp", "noembed", "noframes"}
 #: Elements that never hold main text.
@@ -120,39 +127,126 @@ def main_text(lines: list[str], marked: list[bool], neighbour: list[str] | None)
     return " ".join(line for k, line in enumerate(lines) if (marked[k] if any(marked) else k not in gone))
 
 
+def copies(one: list[str], other: list[str]) -> bool:
+    """Whether at least ``COPY_SHARE`` of the longer text lies in lines that both share."""
+    shared = sum(len(one[k]) for k in shared_lines(one, other))
+    return one == other or shared >= COPY_SHARE * max(sum(map(len, one)), sum(map(len, other)))
+
+
+@dataclass
+class Run:
+    """Pages that follow each other on a host, each a copy of the one before.
+    A page with a marked article is a run of its own: outside the article it
+    has the template only, so any page can be compared with it."""
+
+    host: str
+    marked: bool
+    first: list[str]
+    last: list[str]
+
+    def goes_on(self, host: str, marked: bool, lines: list[str]) -> bool:
+        return host == self.host and not marked and not self.marked and copies(self.last, lines)
+
+
+def border_neighbours(runs: list[tuple[int, int, Run]]) -> dict[tuple[int, int], list[str] | None]:
+    """Lines to compare the pages of each run with, by partition and number.
+
+    ``runs`` are the outer runs of all partitions in order. A run that goes on
+    in the next partition is one run. Its pages meet the last page before it on
+    the host, or the first one behind it where none comes before."""
+    joined: list[tuple[Run, list[tuple[int, int]]]] = []
+    for part, number, run in runs:
+        if joined and joined[-1][1][-1][0] != part and joined[-1][0].goes_on(run.host, run.marked, run.first):
+            before, places = joined.pop()
+            joined.append((Run(run.host, run.marked, before.first, run.last), [*places, (part, number)]))
+        else:
+            joined.append((run, [(part, number)]))
+    found: dict[tuple[int, int], list[str] | None] = {}
+    for k, (run, places) in enumerate(joined):
+        before = joined[k - 1][0] if k else None
+        behind = joined[k + 1][0] if k + 1 < len(joined) else None
+        lines = before.last if before and before.host == run.host else behind.first if behind and behind.host == run.host else None
+        found.update(dict.fromkeys(places, lines))
+    return found
+
+
+def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Adds the text, where the page alone decides it, and the lines outside articles."""
+    for batch in batches:
+        rows = []
+        for html in batch.pop("html"):
+            lines, marked = page_lines(html)
+            text = main_text(lines, marked, None) if any(marked) or not lines else None
+            rows.append((text, "\n".join(line for line, own in zip(lines, marked) if not own)))
+        yield batch.assign(text=[text for text, _ in rows], lines=[lines for _, lines in rows])
+
+
+def _differenced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts of the pages of one partition, in order of host and path. Pages
+    whose neighbour may lie in another partition keep their lines and the
+    number of their run; the outer runs follow as rows of their own."""
+    part, number, before = TaskContext.get().partitionId(), 0, None
+    runs: list[tuple[int, Run]] = []
+    waiting: list[tuple] = []
+    columns = ["part", "run", "id", "url", "text", "lines", "border"]
+
+    def settled(page: tuple, neighbour: list[str] | None) -> tuple:
+        lines = page[2].split("\n")
+        return part, None, page[0], page[1], main_text(lines, [False] * len(lines), neighbour), None, None
+
+    for batch in batches:
+        out = []
+        for page in batch.itertuples(index=False):
+            lines, run = page.lines.split("\n"), runs[-1][1] if runs else None
+            if run and run.goes_on(page.host, page.marked, lines):
+                run.last = lines
+            else:
+                before = run.last if run and run.host == page.host else None
+                out += [settled(other, lines if before else None) for other in waiting]
+                waiting, number = [], number + 1
+                runs.append((number, Run(page.host, page.marked, lines, lines)))
+                del runs[2:-2]
+            if page.marked:
+                continue
+            if number == 1:
+                out.append((part, number, page.id, page.url, None, page.lines, None))
+            elif before:
+                out.append(settled((page.id, page.url, page.lines), before))
+            else:
+                waiting.append((page.id, page.url, page.lines))
+        yield pd.DataFrame(out, columns=columns)
+    yield pd.DataFrame([(part, number, i, url, None, lines, None) for i, url, lines in waiting], columns=columns)
+    # In a frame of their own: beside null ids, pandas would turn long ones into floats.
+    yield pd.DataFrame([(part, n, None, None, None, None, pickle.dumps(run)) for n, run in runs], columns=columns)
+
+
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id``, ``url`` and ``text`` (empty if there is none) of every page.
 
     Pages meet the nearest different page before them on their host, or behind
-    them where none comes before. Exact copies are passed over, as they share
-    everything. A host's pages may span several partitions; each is differenced
-    within its own. Null URLs form one host; null pages have empty text.
+    them where none comes before, in whatever partitions the two lie. Copies and
+    near copies are passed over, as they share the main text too; a host with
+    nothing else keeps all lines. Null URLs form one host; null pages have empty
+    text. Up to eight pages of each partition reach the driver.
     """
+    address = F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)([^?#]*)", 1)
+    path = F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)", 1)
+    read = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.lower(address).alias("host"), path.alias("path"), F.col(html_col).alias("html"))
+    id_type = read.schema["id"].dataType.simpleString()
+    parsed = saved(read.mapInPandas(_parsed, f"id {id_type}, url string, host string, path string, text string, lines string"))
+
+    compared = parsed.where("lines <> ''").select("id", F.when(F.col("text").isNull(), F.col("url")).alias("url"), "host", "path", F.col("text").isNotNull().alias("marked"), "lines")
+    ordered = compared.repartitionByRange("host", "path", "id").sortWithinPartitions("host", "path", "id", "lines")
+    found = saved(ordered.mapInPandas(_differenced, f"part int, run int, id {id_type}, url string, text string, lines string, border binary"))
+    borders = found.where("border is not null").select("part", "run", "border").collect()
+    neighbours = border_neighbours([(r["part"], r["run"], pickle.loads(r["border"])) for r in sorted(borders, key=lambda r: (r["part"], r["run"]))])
 
-    def difference(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        host, previous, current, waiting = None, None, None, []
+    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for page in batch.itertuples(index=False):
-                lines, marked = page_lines(page.html)
-                loose = [line for line, own in zip(lines, marked) if not own]
-                if page.host != host:
-                    out += [(i, u, main_text(*parts, None)) for i, u, *parts in waiting]
-                    host, previous, current, waiting = page.host, None, loose, []
-                elif loose != current:
-                    out += [(i, u, main_text(*parts, loose)) for i, u, *parts in waiting]
-                    previous, current, waiting = current, loose, []
-                if previous is None and loose and not any(marked):
-                    waiting.append((page.id, page.url, lines, marked))
-                else:
-                    out.append((page.id, page.url, main_text(lines, marked, previous)))
-            yield pd.DataFrame(out, columns=["page_id", "url", "text"])
-        yield pd.DataFrame([(i, u, main_text(*parts, None)) for i, u, *parts in waiting], columns=["page_id", "url", "text"])
+            split = [lines.split("\n") for lines in batch["lines"]]
+            places = zip(batch["part"], batch["run"])
+            yield batch[["id", "url"]].assign(text=[main_text(lines, [False] * len(lines), neighbours[place]) for lines, place in zip(split, places)])
 
-    address = F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)([^?#]*)", 1)
-    path = F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)", 1)
-    ordered = pages.select(
-        F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), F.lower(address).alias("host"), path.alias("path")
-    ).repartitionByRange("host", "path", "id").sortWithinPartitions("host", "path", "id")
-    id_type = ordered.schema["id"].dataType.simpleString()
-    return ordered.mapInPandas(difference, f"page_id {id_type}, url string, text string")
+    at_borders = found.where("lines is not null").mapInPandas(settle, f"id {id_type}, url string, text string")
+    texts = [df.where("text is not null").select("id", "url", "text") for df in (parsed, found)]
+    return texts[0].union(texts[1]).union(at_borders).withColumnRenamed("id", "page_id")
