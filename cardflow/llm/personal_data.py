@@ -2,7 +2,7 @@
 
 Fixed rules find e-mail and IP addresses, payment cards and international
 phone numbers. Beyond these, wide patterns propose further spans (phone
-numbers in national form, keys and passwords) on which three labelers vote:
+numbers in national forms, keys and passwords) on which three labelers vote:
 the shape of the value, a gazetteer of telling words before it, and the
 punctuation around it. Expectation-maximisation over the counts of the vote
 patterns estimates how reliable each labeler is without any labelled text, and
@@ -28,18 +28,32 @@ RULES = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+_PASSWORD = r"(?:password|passwd|passphrase|pwd|passwort|kennwort|contraseña|mot\x20de\x20passe)"
+#: National phone numbers: three, three and four digits; nine digits from 6 on
+#: (Spain); nine to twelve digits from 0 on (France, Germany).
+_PHONES = (
+    r"\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9A-Za-z-])",
+    r"[6-9][0-9](?:[\x20.-]?[0-9]){7}+(?![\x20.-]?[0-9]|[A-Za-z-])",
+    r"\(?0[1-9](?:\)?[\x20./-]{0,3}[0-9]){7,10}+(?![0-9A-Za-z-]|:[0-9])",
+)
 PROPOSALS = {
-    "phone": r"(?<![0-9A-Za-z+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9A-Za-z-])",
-    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9]*+[A-Za-z_/+-])[A-Za-z0-9_/+-]{16,}+(?![@.])",
+    "phone": rf"(?<![0-9A-Za-z+.-])(?:{'|'.join(_PHONES)})",
+    # Long keys of letters and digits anywhere; after a word for passwords, also
+    # short values with a digit or sign in them, and whatever stands in quotes.
+    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9]*+[A-Za-z_/+-])[A-Za-z0-9_/+-]{16,}+(?!@|\.[A-Za-z0-9])"
+    rf"|(?<=[\x20:=\"'])(?<=(?i:{_PASSWORD})[\"']?\x20?(?:[:=]|is|ist|est|es|lautet)\x20?[\"']?)"
+    r"(?:(?<=[\"'])[^\s\"']{4,64}+(?=[\"'])|(?=[A-Za-z]*+[0-9#$%&*@^+=_~!])[^\s\"'<>]{3,63}[^\s\"'<>.,;:?)])",
 }
 SHAPES = {
-    "phone": r"^(\([0-9]{3}\) [0-9]{3}-[0-9]{4}|[0-9]{3}([.-])[0-9]{3}\2[0-9]{4})$",
-    "secret": r"^([A-Z]{4}[0-9A-Z]{16}|[0-9a-f]{16,}|[a-z]{2,4}_[A-Za-z0-9]{20,})$",
+    "phone": r"^(\([0-9]{3}\) [0-9]{3}-[0-9]{4}|[0-9]{3}([.-])[0-9]{3}\2[0-9]{4}"
+    r"|[6-9][0-9]{2} [0-9]{3} [0-9]{3}|[6-9][0-9]{2}( [0-9]{2}){3}|9[0-9] [0-9]{3} [0-9]{2} [0-9]{2}"
+    r"|0[1-9]([ .-]?)[0-9]{2}(\4[0-9]{2}){3}|(\(0[1-9][0-9]{1,3}\) ?|0[1-9][0-9]{1,3}( / |[ /-]))[0-9]{2,8}( ?[0-9]{2,4}){0,3})$",
+    "secret": r"^([A-Z]{4}[0-9A-Z]{16}|[0-9a-f]{16,}|[a-z]{2,4}_[A-Za-z0-9]{20,}|(?=.*[0-9])(?=.*[A-Za-z]).{6,15})$",
 }
 #: Words that announce a value of the kind, or starts of issued keys.
 GAZETTEER = {
     "phone": r"(?i)\b(tel|phone|telephone|telefon|téléphone|teléfono|call|fax|mobile|cell|whatsapp)\b",
-    "secret": r"(?i)(password|passwd|pwd|passwort|contraseña|secret|token|api.?key|access.?key|private.?key)|(AKIA|ASIA|ghp_|sk_|xox)[0-9A-Za-z_]*$",
+    "secret": r"(?i)(password|passwd|passphrase|pwd|passwort|kennwort|contraseña|mot de passe|secret|token|api.?key|access.?key|private.?key)|(AKIA|ASIA|ghp_|sk_|xox)[0-9A-Za-z_]*$",
 }
 CONTEXT = {"phone": r"[:(]\s*$", "secret": r"[=:]\s*[\"']?$"}
 BEFORE = 24
