@@ -131,10 +131,12 @@ def fit(rows: np.ndarray, labels: np.ndarray, rounds: int = 150, pairs: int = 5,
 
 
 def train(examples: DataFrame, max_rows: int = TRAINING_ROWS) -> AdditiveModel:
-    """Fit on ``examples`` (``features`` and ``label`` 0 or 1). Beyond
-    ``max_rows`` labelled rows, a fixed pseudo-random choice of that many is
-    used; only their ten numbers reach the driver. Null labels are left out."""
-    chosen = examples.where("label is not null").select("features", "label").orderBy(F.xxhash64("features", "label")).limit(max_rows).collect()
+    """Fit on ``examples`` (``doc_id``, ``features`` and ``label`` 0 or 1).
+    Beyond ``max_rows`` labelled rows, a fixed pseudo-random choice of that many
+    is used, drawn by id so that copies of a text are drawn one by one. Only
+    the chosen rows' numbers reach the driver. Null labels are left out."""
+    labelled = examples.where("label is not null").select("doc_id", "features", "label")
+    chosen = labelled.orderBy(F.xxhash64("doc_id"), "label", "features").limit(max_rows).collect()
     rows = np.array([r["features"] for r in chosen], float).reshape(-1, len(FEATURES))
     return fit(rows, np.array([r["label"] for r in chosen], float))
 
