@@ -1,12 +1,11 @@
-"""Packing tokenised documents into training windows of several lengths.
-
-Tiers halve from the full window down to one token. A document fills whole
-windows first; its tail is routed to the tier of its size. Within a block of
-documents the longest tails open windows, and each gap is filled with the best
-fitting tail of a shorter tier; a last gap takes a cut from the next tail. What
-remains at the end of a block is cut into windows of shorter tiers, which are
-full as well. Blocks are packed where the documents are read, so nothing is
-shuffled and a lost task only repeats its own block.
+"""Packing tokenised documents into full training windows.
+
+A document fills whole windows first. Within a block of documents the longest
+tails open windows, and each gap is filled with the best fitting shorter tail;
+a last gap takes a cut from the next tail. What remains at the end of a block is
+cut into shorter windows, whose sizes are powers of two and which are full as
+well. Blocks are packed where the documents are read, so nothing is shuffled and
+a lost task only repeats its own block.
 """
 
 from __future__ import annotations
