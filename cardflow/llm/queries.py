@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm import language_model, mixing, neighbours, packing, page_text, personal_data, quality_model, quality_rules, repeats, simhash
+from cardflow.llm import (
+    importance, language_model, minhash, mixing, neighbours, packing, page_text, periodic_runs, personal_data, quality_model, quality_rules, repeats, simhash
+)
 from cardflow.llm.tables import read, saved, word_count
 
 
@@ -96,3 +98,27 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     vectors = read(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document by similarity of its word shingles,
+    and whether it is the one to keep."""
+    found = minhash.similar_texts(read(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its longest one, and digests of
+    all runs and of the text without repeats."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("s"), (-r["period"]).alias("p"))))
+    found = periodic_runs.periodic_runs(docs).withColumn("longest", longest)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), F.expr("-longest.s as start"), "longest.length", F.expr("-longest.p as period"),
+        F.expr("1000 * longest.length div -longest.p").alias("exponent_milli"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of all documents by their likeness to ``benchmark``, and the quarter drawn by them."""
+    return importance.importance_sample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")).withColumnRenamed("id", "doc_id")
