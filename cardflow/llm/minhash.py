@@ -9,17 +9,18 @@ similarity. What survives is confirmed on the full sets.
 
 Texts with the same set are one node. Links are sought in two rounds: first
 between each bucket's first node and the others, which joins most of a large
-group at once, then between nodes that share a bucket but are still apart. So a
-group of many near copies costs all of its pairs only where they don't link.
+group at once, then between nodes that share a bucket but are still apart. Pairs
+are compared where the nodes of a bucket meet; only links are written.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -31,9 +32,9 @@ BAND_ROWS = 7
 LOW_BITS = 2
 SHINGLE_WORDS = 5
 SIMILARITY = 85  # per cent
-BLOCK_BYTES = 8 << 20
-BLOCK_TEXTS = 4_000
-BUCKET_ROWS = 2_000
+BLOCK_SHINGLES = 1 << 20
+BLOCK_TEXTS = 2_000
+SKETCHES_AT_ONCE = 20_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.random.default_rng(11).integers(0, 1 << 32, (2, HASHES), dtype=np.uint32)
 _SKETCH = "key binary, n long, bands array<long>, low array<long>"
@@ -104,71 +105,111 @@ def _linked(a: np.ndarray, b: np.ndarray, similarity: int) -> bool:
     return 100 * common >= similarity * (len(a) + len(b) - common)
 
 
-def confirmed_links(pairs: DataFrame, texts: DataFrame, similarity: int = SIMILARITY, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Links ``a``, ``b`` that join the same nodes as all ``pairs`` whose full
-    sets are similar enough.
+def _dealt(rows: DataFrame, cell: list[str], texts: DataFrame) -> GroupedData:
+    """``rows`` with their text, grouped for tasks of about ``BLOCK_SHINGLES``
+    shingles (column ``n``). Rows of one cell stay together."""
+    deals = (rows.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES + 1
+    return rows.join(texts, "node").groupBy(F.pmod(F.xxhash64(*cell), F.lit(deals)).alias("deal"))
 
-    ``texts`` has ``node`` and ``text``. Pairs are checked in cells: those that
-    hang together meet in one, or in one for each two blocks of a large cluster,
-    so a text is sent once to a cell however many pairs it is in.
-    """
-    pairs = saved(pairs)
-    sized = texts.select("node", F.octet_length("text").alias("bytes"))
-    members = component_roots(pairs).union(pairs.select("a", "a")).groupBy("node").agg(F.min("root").alias("root"))
-    clusters = members.join(sized, "node").groupBy("root").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("n"))
-    cells = clusters.select("root", F.greatest(F.expr(f"bytes div {BLOCK_BYTES}"), F.expr(f"n div {BLOCK_TEXTS}")).alias("more"))
-    placed = saved(members.join(cells, "root").select("node", "root", F.expr("pmod(xxhash64(node), more + 1)").alias("block"), "more"))
-    total = placed.count() // BLOCK_TEXTS * 4 + 64
-    # Small clusters share cells, large ones have their own.
-    home = F.when(F.col("more") == 0, F.expr(f"-1 - pmod(xxhash64(root), {total})")).otherwise(F.col("root"))
-    ends = placed.select("node", home.alias("home"), "block")
-    celled = (
-        pairs.join(ends.select(F.col("node").alias("a"), "home", F.col("block").alias("i")), "a")
-        .join(ends.select(F.col("node").alias("b"), F.col("block").alias("j")), "b")
-        .select("home", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"), "a", "b")
-    )
-    celled = saved(celled)
-    needed = celled.select("home", "i", "j", F.explode(F.array("a", "b")).alias("node")).distinct().join(texts, "node")
 
-    def check(pairs: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
-        sets = {node: shingle_set(text, shingle_words) for node, text in zip(texts["node"], texts["text"])}
-        parent = {node: node for node in sets}
+def _cells(frame: pd.DataFrame, cell: list[str]) -> Iterator[pd.DataFrame]:
+    frame = frame.sort_values([*cell, "node"], ignore_index=True)
+    keys = frame[cell].to_numpy()
+    cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
+    for start, end in zip([0, *cuts], [*cuts, len(frame)]):
+        yield frame.iloc[start:end]
+
 
-        def root(node: int) -> int:
-            while parent[node] != node:
-                parent[node] = node = parent[parent[node]]
-            return node
+def first_links(buckets: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: int, shingle_words: int) -> DataFrame:
+    """Links ``a``, ``b`` of each bucket's first node with the others."""
+    pairs = buckets.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    left, right = (nodes.select(F.col("node").alias(x), F.struct("n", "low").alias(f"s{x}")) for x in "ab")
+    pairs = saved(pairs.join(right, "b").join(left, "a").where(_may_link("sa", "sb", similarity)).select("a", "b", F.col("sb.n").alias("n")))
+    # A node that is first for many others meets them in several slices.
+    slices = pairs.groupBy("a").agg((F.expr(f"sum(n) div {BLOCK_SHINGLES}") + 1).alias("slices"), F.max("n").alias("n"))
+    others = pairs.join(slices.select("a", "slices"), "a").select("a", F.expr("pmod(xxhash64(b), slices)").alias("slice"), F.col("b").alias("node"), "n")
+    firsts = slices.select("a", F.explode(F.expr("sequence(0L, slices - 1)")).alias("slice"), F.col("a").alias("node"), "n")
 
+    def check(frame: pd.DataFrame) -> pd.DataFrame:
         links = []
-        for a, b in zip(pairs["a"], pairs["b"]):
-            if (x := root(a)) != (y := root(b)) and _linked(sets[a], sets[b], similarity):
-                parent[x] = y
-                links.append((a, b))
+        for own in _cells(frame, ["a", "slice"]):
+            sets = {node: shingle_set(text, shingle_words) for node, text in zip(own["node"], own["text"])}
+            first = own["a"].iloc[0]
+            links += [(first, node) for node, other in sets.items() if node != first and _linked(sets[first], other, similarity)]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    cell = ["home", "i", "j"]
-    needed = needed.toDF(*needed.columns)  # new column identities, as both sides come from one table
-    return celled.groupBy(*cell).cogroup(needed.groupBy(*cell)).applyInPandas(check, "a long, b long")
+    return _dealt(saved(others.union(firsts)), ["a", "slice"], texts).applyInPandas(check, "a long, b long")
 
 
-def _first_pairs(buckets: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
-    """Each bucket's first node with the others that may link to it."""
-    pairs = buckets.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    left, right = (nodes.select(F.col("node").alias(x), F.struct("n", "low").alias(f"s{x}")) for x in "ab")
-    return pairs.join(right, "b").join(left, "a").where(_may_link("sa", "sb", similarity)).select("a", "b")
+def _near_rows(own: pd.DataFrame, similarity: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of a cell with the later rows it may link to: not joined yet,
+    near by size and low bits, and with this bucket as the first they share."""
+    band, crossing = own["band"].iloc[0], own["i"].iloc[0] != own["j"].iloc[0]
+    low, bands = (np.concatenate(own[c].tolist()).reshape(len(own), -1) for c in ("low", "bands"))
+    part, n, block, most = own["part"].to_numpy(), own["n"].to_numpy(), own["block"].to_numpy(), most_differences(similarity)
+    for x in range(len(own) - 1):
+        open_ = (part[x + 1 :] != part[x]) & (100 * np.minimum(n[x + 1 :], n[x]) >= similarity * np.maximum(n[x + 1 :], n[x]))
+        if crossing:
+            open_ &= block[x + 1 :] != block[x]
+        later = x + 1 + np.flatnonzero(open_)
+        apart = low[later] ^ low[x]
+        later = later[np.bitwise_count((apart | apart >> 1) & 0x5555555555555555).sum(1, np.int64) <= most]
+        if len(later):
+            yield x, later[bands[x][(bands[later] == bands[x]).argmax(1)] == band]
+
+
+def other_links(buckets: DataFrame, nodes: DataFrame, texts: DataFrame, links: DataFrame, similarity: int, shingle_words: int) -> DataFrame:
+    """Links between nodes that share a bucket but are not joined by ``links``.
 
+    A bucket is a cell; a large one is cut into blocks, each two of which are a
+    cell. Cells first look at the sketches and keep the nodes that are near
+    another. Only these get their texts and are compared in full.
+    """
+    parts = component_roots(links).withColumnRenamed("root", "part")
+    joined = buckets.select("band", "node").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node")).join(nodes.select("node", "n"), "node")
+    mixed = joined.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most"), F.count("*").alias("size"), F.sum("n").alias("total")).where("least <> most")
+    blocks = F.greatest(F.expr(f"size div {BLOCK_TEXTS}"), F.expr(f"total div {BLOCK_SHINGLES}")) + 1
+    rows = joined.drop("n").join(mixed.select("band", blocks.alias("blocks")), "band").join(nodes.select("node", "n", "low", "bands"), "node")
+    rows = rows.withColumn("block", F.expr("pmod(xxhash64(node), blocks)")).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    rows = saved(rows.select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "part", "n", "low", "bands"))
+    cell = ["band", "i", "j"]
+
+    def keep_near(frame: pd.DataFrame) -> pd.DataFrame:
+        kept = [frame.iloc[:0]]
+        for own in _cells(frame, cell):
+            near = np.zeros(len(own), bool)
+            for x, later in _near_rows(own, similarity):
+                near[later] = True
+                near[x] |= len(later) > 0
+            kept.append(own[near])
+        return pd.concat(kept)
+
+    def check(frame: pd.DataFrame) -> pd.DataFrame:
+        sets: dict[int, np.ndarray] = {}
+        links = []
+        for own in _cells(frame, cell):
+            node, text, joined = own["node"].tolist(), own["text"].tolist(), own["part"].tolist()
+            parent = {part: part for part in joined}
+
+            def root(part: int) -> int:
+                while parent[part] != part:
+                    parent[part] = part = parent[parent[part]]
+                return part
+
+            for k, name in enumerate(node):
+                if name not in sets:
+                    sets[name] = shingle_set(text[k], shingle_words)
+            for x, later in _near_rows(own, similarity):
+                for y in later.tolist():
+                    a, b = root(joined[x]), root(joined[y])
+                    if a != b and _linked(sets[node[x]], sets[node[y]], similarity):
+                        parent[a] = b
+                        links.append((node[x], node[y]))
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-def _other_pairs(buckets: DataFrame, nodes: DataFrame, links: DataFrame, similarity: int) -> DataFrame:
-    """Nodes that share a bucket and may link, but are not yet joined. A large
-    bucket's rows are dealt into slices, each of which meets all others."""
-    joined = buckets.join(component_roots(links).withColumnRenamed("root", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
-    mixed = joined.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("band")
-    rows = joined.join(mixed, "band").join(nodes.select("node", "n", "low"), "node").withColumn("slices", F.expr(f"size div {BUCKET_ROWS} + 1"))
-    rows = saved(rows.select("band", "node", "part", "n", "low", "slices"))
-    left = rows.withColumn("slice", F.expr("pmod(xxhash64(node), slices)"))
-    right = rows.withColumn("slice", F.explode(F.expr("sequence(0L, slices - 1)")))
-    near = f"l.band = r.band and l.slice = r.slice and l.node < r.node and l.part <> r.part and {_may_link('l', 'r', similarity)}"
-    return left.alias("l").join(right.alias("r"), F.expr(near)).select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
+    deals = F.pmod(F.xxhash64(*cell), F.lit(rows.count() // SKETCHES_AT_ONCE + 1))
+    near = saved(rows.groupBy(deals.alias("deal")).applyInPandas(keep_near, rows.schema))
+    return _dealt(near, cell, texts).applyInPandas(check, "a long, b long")
 
 
 def similar_texts(
@@ -197,8 +238,8 @@ def similar_texts(
     buckets = saved(members.join(shared, "band"))
     wanted = nodes.join(buckets.select("node").distinct(), "node").select("node", "row")
     texts = saved(docs.select(row.alias("row"), F.col(text_col).alias("text")).join(wanted, "row").dropDuplicates(["node"]).select("node", "text"))
-    links = saved(confirmed_links(_first_pairs(buckets, nodes, similarity), texts, similarity, shingle_words))
-    more = confirmed_links(_other_pairs(buckets, nodes, links, similarity), texts, similarity, shingle_words)
+    links = saved(first_links(buckets, nodes, texts, similarity, shingle_words))
+    more = other_links(buckets, nodes, texts, links, similarity, shingle_words)
     roots = component_roots(links.union(more))
     placed = nodes.join(roots, "node", "left").select("key", "id", "copies", F.coalesce("root", "node").alias("root"))
     lowest = placed.groupBy("root").agg(F.min("id").alias("component_id"), F.count("*").alias("n_keys"))

@@ -65,10 +65,11 @@ def linked(texts, similarity, width):
             return sets, low
 
 
-@pytest.mark.parametrize(("similarity", "blocks"), [(85, 4_000), (80, 20)])
+@pytest.mark.parametrize(("similarity", "blocks"), [(85, 4_000), (80, 5)])
 def test_similar_texts_match_brute_force(spark, near_texts, similarity, blocks, monkeypatch):
     monkeypatch.setattr(minhash, "BLOCK_TEXTS", blocks)
-    monkeypatch.setattr(minhash, "BUCKET_ROWS", blocks // 2)
+    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", 500 * blocks)
+    monkeypatch.setattr(minhash, "SKETCHES_AT_ONCE", 10 * blocks)
     sets, groups = linked(near_texts, similarity, 5)
     found = minhash.similar_texts(spark.createDataFrame(rows_of(near_texts), SCHEMA).repartition(3), similarity).collect()
     assert len(found) == len(near_texts) + 2
