@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from cardflow.llm.components import component_roots
-from cardflow.llm.tables import join_common, saved
+from cardflow.llm.tables import join_common, row_key, saved
 
 HASHES = 256
 BAND_ROWS = 7
@@ -225,8 +225,7 @@ def similar_texts(
     gets a null ``component_id``. Repeated rows stay repeated, and an empty
     table gives an empty result.
     """
-    # One row is found again by id and text together, as ids may be missing or repeated.
-    row = F.md5(F.concat_ws("\n", F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.col(text_col)))
+    row = row_key(F.col(id_col), F.col(text_col))
     marked = saved(docs.select(F.col(id_col).alias("id"), row.alias("row"), _sketch(F.col(text_col), shingle_words).alias("s")).select("id", "row", "s.*"))
     distinct = marked.where("n > 0").groupBy("key").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.min(F.struct("row", "n", "low", "bands")).alias("s")

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.llm.tables import saved, word_count
+from cardflow.llm.tables import row_without, saved, word_count
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
-ROWS_PER_SLICE = 1_000_000
+ROWS_PER_SLICE = 200_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -48,6 +48,35 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_r
     )
 
 
+def _mixed_rows(docs: DataFrame, size: Column, id_col: str, source_col: str, weights: tuple[float, ...], max_repeats: int, seed: int) -> DataFrame:
+    """Each row of ``docs`` as a struct ``row``, with its place in the mix."""
+    rows = docs.select(
+        F.struct(*docs.columns).alias("row"), size.alias("size"), F.xxhash64(F.lit(seed), F.col(id_col)).alias("order"), F.col(id_col).alias("id"),
+        # Never null, so that the window and the join below share one layout.
+        F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit("")).alias("place"),
+    )
+    # Slices of a size class follow the order of the hashes, so where they are
+    # cut changes the layout of the work, never the result.
+    slices = max(1, docs.count() // ROWS_PER_SLICE)
+    cell = ["place", "class", "slice"]
+    rows = rows.withColumns(
+        {"class": F.floor(64 * F.log2(F.col("size") + 1)).cast("int"), "slice": F.floor((F.shiftrightunsigned("order", 33) * slices) / F.lit(1 << 31)).cast("int")}
+    )
+    cells = saved(rows.groupBy(*cell).agg(F.count("*").alias("rows"), F.sum("size").alias("words")))
+    source = F.when(F.col("place") != "", F.expr("substring(place, 2)"))
+    sizes = cells.groupBy("place").agg(F.sum("words").alias("source_size")).select(source.alias("source"), "source_size")
+    targets = source_targets(sizes, weights, max_repeats).select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("place"), "source_size", "target")
+    earlier = Window.partitionBy("place").orderBy("class", "slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = cells.withColumn("start", F.coalesce(F.sum("rows").over(earlier), F.lit(0))).join(targets, "place").select(
+        *cell, "start", "source_size", "target", F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0)).alias("rate")
+    )
+    within = Window.partitionBy(*cell).orderBy(F.shiftrightunsigned("order", 1), "order", "id", "size")
+    offset = F.pmod(F.xxhash64(F.lit(seed), F.lit("offset"), source), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    step = lambda k: F.floor(k * F.col("rate") + offset)
+    at = F.col("start") + F.col("k")
+    return rows.withColumn("k", F.row_number().over(within)).join(starts, cell).withColumn("copies", (step(at) - step(at - 1)).cast("long"))
+
+
 def mix_sources(
     docs: DataFrame,
     size: Column,
@@ -59,51 +88,21 @@ def mix_sources(
 ) -> DataFrame:
     """``docs`` with ``mix_size``, ``mix_source_size``, ``mix_target`` and
     ``mix_copies``, the times the mix takes the row (0 to ``max_repeats``).
+    Columns of ``docs`` with these names are replaced.
 
     The outcome depends only on the rows and ``seed``. Rows of size 0 are
     taken like others; sources without words have target 0 and give no copies.
     Null ids and repeated rows are ordinary rows; an empty table stays empty.
     """
-    order = F.xxhash64(F.lit(seed), F.col(id_col))
-    rows = docs.withColumns({"mix_size": size, "_order": order, "_source": F.col(source_col)}).withColumn(
-        "_class", F.floor(64 * F.log2(F.col("mix_size") + 1)).cast("int")
-    )
-    light = docs.select(F.col(source_col).alias("_source"), size.alias("mix_size"), order.alias("_order"))
-    # Slices of a size class follow the order of the hashes, so where they are
-    # cut changes the layout of the work, never the result.
-    slices = F.lit(max(1, docs.count() // ROWS_PER_SLICE))
-    cut = lambda h: F.floor((F.shiftrightunsigned(h, 33) * slices) / F.lit(1 << 31)).cast("int")
-    place = F.shiftrightunsigned("_order", 1)
-    cells = saved(
-        light.select("_source", "mix_size", F.floor(64 * F.log2(F.col("mix_size") + 1)).cast("int").alias("_class"), cut(F.col("_order")).alias("_slice"))
-        .groupBy("_source", "_class", "_slice")
-        .agg(F.count("*").alias("_rows"), F.sum("mix_size").alias("_words"))
-    )
-    targets = source_targets(
-        cells.groupBy(F.col("_source").alias("source")).agg(F.sum("_words").alias("source_size")), weights, max_repeats
-    )
-    earlier = Window.partitionBy("_source").orderBy("_class", "_slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        cells.withColumn("_start", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-        .join(targets, F.col("_source").eqNullSafe(F.col("source")))
-        .select(
-            F.col("_source").alias("_s"), F.col("_class").alias("_c"), F.col("_slice").alias("_l"), "_start",
-            F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"),
-            F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0)).alias("_rate"),
-        )
-    )
-    within = Window.partitionBy("_source", "_class", "_slice").orderBy(place, "_order", F.col(id_col), "mix_size")
-    offset = F.pmod(F.xxhash64(F.lit(seed), F.lit("offset"), F.col("_source")), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    step = lambda k: F.floor(k * F.col("_rate") + offset)
-    numbered = rows.withColumn("_slice", cut(F.col("_order"))).withColumn("_k", F.row_number().over(within))
-    at = F.col("_start") + F.col("_k")
-    same = F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_class") == F.col("_c")) & (F.col("_slice") == F.col("_l"))
-    return numbered.join(starts, same).withColumn("mix_copies", (step(at) - step(at - 1)).cast("long")).select(
-        *docs.columns, "mix_size", "mix_source_size", "mix_target", "mix_copies"
-    )
+    found = {"mix_size": "size", "mix_source_size": "source_size", "mix_target": "target", "mix_copies": "copies"}
+    mixed = _mixed_rows(docs, size, id_col, source_col, weights, max_repeats, seed)
+    return mixed.select(*row_without(docs, list(found)), *(F.col(c).alias(name) for name, c in found.items()))
 
 
-def mixed_documents(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as the mix takes it."""
-    mixed = mix_sources(docs, word_count(F.col(text_col)), **options)
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.greatest("mix_copies", F.lit(1))))).where("mix_copies > 0").select(*docs.columns)
+def mixed_documents(
+    docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", source_col: str = "source",
+    weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 0,
+) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as the mix takes it, with its columns as they are."""
+    mixed = _mixed_rows(docs, word_count(F.col(text_col)), id_col, source_col, weights, max_repeats, seed).where("copies > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

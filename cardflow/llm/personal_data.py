@@ -18,6 +18,8 @@ from math import exp
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.llm.tables import row_without
+
 KINDS = ("email", "ip", "card", "phone", "secret")
 _MAIL = r"[A-Za-z0-9._%+-]"
 #: Possessive loops and the look-behinds leave the matches as they are; they
@@ -201,11 +203,20 @@ def train(docs: DataFrame, text_col: str = "text") -> SpanClassifier:
 def personal_spans(docs: DataFrame, model: SpanClassifier, text_col: str = "text") -> DataFrame:
     """``docs`` with ``fixed`` (spans of the rules) and ``spans`` (those and the
     classifier's), arrays of ``start``, ``rank``, ``end``, ``kind`` in order.
-    Null and empty texts have none. Other columns stay as they are."""
+    Null and empty texts have none. Other columns stay as they are; those named
+    like a result are replaced."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = docs.select(F.struct(*docs.columns).alias("row"), text.alias("text")).withColumn("fixed", fixed_spans(F.col("text")))
     more = F.transform(F.filter(proposed_spans(F.col("text"), F.col("fixed")), model.accepts), lambda p: p["span"])
-    return found.withColumn("spans", F.array_sort(F.concat("fixed", more))).select("row.*", "fixed", "spans")
+    return found.withColumn("spans", F.array_sort(F.concat("fixed", more))).select(*row_without(docs, ["fixed", "spans"]), "fixed", "spans")
+
+
+def redacted_documents(docs: DataFrame, model: SpanClassifier, text_col: str = "text") -> DataFrame:
+    """``docs`` with the personal data of their texts replaced by its kind; all
+    other columns stay as they are."""
+    packed = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
+    found = personal_spans(packed, model).withColumn("clean", redacted(F.col("text"), F.col("spans")))
+    return found.select(*(F.col("clean").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def redacted(text: Column, spans: Column) -> Column:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
+from cardflow.llm.tables import row_without
+
 SYMBOLS = b"#*$%&|<>"
 HASH_BITS = 16
 TRAINING_ROWS = 6_000
@@ -205,10 +207,10 @@ def judge(model: GramModel, text: Column) -> Column:
 def apply_rules(docs: DataFrame, model: GramModel, text_col: str = "text", keep_at: float = KEEP_AT) -> DataFrame:
     """``docs`` with column ``rules``: the statistics, ``base_failed`` (too few
     words, or too many in repeats) and ``kept`` (not failed, and chance at least
-    ``keep_at``). Other columns stay as they are."""
+    ``keep_at``). Other columns stay as they are; one named ``rules`` is replaced."""
     found = F.col("_verdict")
     failed = (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
-    return docs.withColumn("_verdict", judge(model, F.col(text_col))).select(
-        *docs.columns,
+    return docs.select(F.struct(*docs.columns).alias("row"), judge(model, F.col(text_col)).alias("_verdict")).select(
+        *row_without(docs, ["rules"]),
         F.struct(*(found[c].alias(c) for c in VERDICT.names), failed.alias("base_failed"), (~failed & (found["chance"] >= keep_at)).alias("kept")).alias("rules"),
     )

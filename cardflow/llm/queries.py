@@ -16,12 +16,13 @@ from cardflow.llm.tables import read, saved, word_count
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes left of each document without passages of 400 bytes or more that
-    also occur elsewhere, every copy removed."""
+    """Each document without passages of 400 bytes or more that also occur
+    elsewhere, every copy removed; ``text`` is what is left."""
     found = repeats.repeated_passages(read(spark, data_dir, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return found.select(
-        F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+        F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
 from cardflow.llm.components import component_roots
-from cardflow.llm.tables import saved
+from cardflow.llm.tables import row_key, saved
 
 HASH_SEED = 42
 HASHES_AT_ONCE = 255 << 8
@@ -122,10 +122,13 @@ def one_per_group(
 ) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, that of its smallest
     id; columns are unchanged."""
-    marked = saved(docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")))
-    first = saved(marked.groupBy("fingerprint").agg(F.min("id").alias("id")))
-    groups = fingerprint_groups(first, max_distance).join(first, "fingerprint").where(F.col("id").eqNullSafe(F.col("component_id")))
-    kept = groups.groupBy("group").agg(F.min_by(F.struct("id", "fingerprint"), "fingerprint").alias("kept")).select("group", "kept.*")
-    # Ids spread the copies of a common text, which share one fingerprint, over all tasks.
-    same = marked["id"].eqNullSafe(kept["id"]) & (marked["fingerprint"] == kept["fingerprint"])
-    return marked.join(kept, same).dropDuplicates(["group"]).select("row.*")
+    key = row_key(F.col(id_col), F.col(text_col))
+    marked = saved(docs.select(key.alias("key"), F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")))
+    # Ids before nulls, then the smallest.
+    best = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "key")).alias("best")
+    first = saved(marked.groupBy("fingerprint").agg(F.min("id").alias("id"), best))
+    groups = fingerprint_groups(first.select("fingerprint", "id"), max_distance)
+    kept = groups.join(first, "fingerprint").groupBy("group").agg(F.min("best").alias("best")).select("best.key")
+    # One key for the join and for repeated rows, so texts are shuffled once.
+    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
+    return rows.join(kept, "key").dropDuplicates(["key"]).select("row.*")

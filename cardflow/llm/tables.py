@@ -24,6 +24,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key(id: Column, text: Column) -> Column:
+    """Digest by which a row is found again, as ids may be missing or repeated.
+    Rows of one id and text have the same; it is never null."""
+    return F.md5(F.concat_ws("\n", F.coalesce(id.cast("string"), F.lit("")), text))
+
+
+def row_without(docs: DataFrame, results: list[str]) -> list[str]:
+    """Columns of a struct ``row`` that keeps ``docs``, but for those named like a result."""
+    return [f"row.`{c}`" for c in docs.columns if c.lower() not in results]
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
