@@ -52,7 +52,7 @@ from cardflow.session import run_dir
 from cardflow.sources.wire import DECODED_COLUMNS
 from cardflow.streaming import sinks
 from cardflow.streaming.fold import folded_scores, slice_maps
-from cardflow.streaming.late_rule import FLAGGED, flag_batches
+from cardflow.streaming.late_rule import FLAGGED, flag_batches, late_rows
 from cardflow.streaming.source import (
     LANDED,
     MAX_FILE_AGE,
@@ -376,16 +376,10 @@ def debit_credit_routing_job(spark: SparkSession, data_dir: str, work_dir: str |
 # Stateful jobs over the landing table.
 
 
-def _landed(spark: SparkSession, ws: Workspace, landing: str, *, whole_batches: bool = False) -> DataFrame:
-    """The valid landed rows as a stream.
-
-    The landing query writes several files per micro-batch, in no particular
-    order. Order-free aggregates may read them a few files at a time; the
-    late rule reads each landing batch whole (``whole_batches``), so records
-    reach it in offset order within their partition.
-    """
-    limit = None if whole_batches else ws.max_files_per_trigger
-    return landed_stream(spark, landing, max_files_per_trigger=limit)
+def _landed(spark: SparkSession, ws: Workspace, landing: str) -> DataFrame:
+    """The valid landed rows as a stream, a few files at a time if the workspace
+    says so. No job depends on their order."""
+    return landed_stream(spark, landing, max_files_per_trigger=ws.max_files_per_trigger)
 
 
 def _start_totals(stream: DataFrame, ws: Workspace) -> tuple[StreamingQuery, dict]:
@@ -412,10 +406,10 @@ def _start_counts(stream: DataFrame, ws: Workspace, key: str, table: str) -> tup
     return _start_fan_out(counts, ws, table, outputs, "update")
 
 
-def _window_counts(rows: DataFrame, size: str, max_count: int) -> DataFrame:
-    counted = (
-        rows.groupBy("userId", F.window("event_time", size).alias("w"))
-        .agg(F.count(F.lit(1)).alias("txn_count"))
+def _window_counts(rows: DataFrame, size: str, max_count: int, count: F.Column | None = None) -> DataFrame:
+    """Counts per user and window; ``count`` is the aggregate to use in place of the number of rows."""
+    counted = rows.groupBy("userId", F.window("event_time", size).alias("w")).agg(
+        (F.count(F.lit(1)) if count is None else count).alias("txn_count")
     )
     return counted.select(
         "userId",
@@ -460,22 +454,27 @@ def _start_flags(stream: DataFrame, ws: Workspace, size: str, order: str) -> Str
 
 
 def _flags_stream(spark: SparkSession, ws: Workspace) -> DataFrame:
-    """Flagged records; those that a replayed micro-batch wrote again count once."""
+    """Verdicts and corrections; those that a replayed micro-batch wrote again count once."""
     reader = spark.readStream.schema(FLAGGED).option("maxFileAge", MAX_FILE_AGE)
     if ws.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", ws.max_files_per_trigger)
-    return reader.parquet(f"{ws.table('late_flags')}/*/*").dropDuplicates(["partition", "offset"])
+    return reader.parquet(f"{ws.table('late_flags')}/*/*").dropDuplicates(["partition", "offset", "stream_time", "change"])
 
 
 def _start_strict_counts(spark: SparkSession, ws: Workspace, size: str, max_count: int) -> tuple[StreamingQuery, dict]:
-    on_time = _flags_stream(spark, ws).filter(~F.col("is_late"))
-    counts = _window_counts(on_time, size, max_count)
+    changes = _flags_stream(spark, ws).filter("change <> 0")
+    counts = _window_counts(changes, size, max_count, F.sum("change"))
     return _start_fan_out(counts, ws, "window_counts", _window_outputs("window_counts"), "update")
 
 
 WINDOW_KEYS = ["userId", "window_start"]
 
 
+def _strict_counts(spark: SparkSession, ws: Workspace, schemas: dict) -> DataFrame:
+    """Latest count of every window; one whose records all turned out late has none."""
+    return sinks.read_latest(spark, ws.table("window_counts"), schemas["window_counts"], WINDOW_KEYS).where("txn_count > 0")
+
+
 def type_total_stream_job(spark: SparkSession, data_dir: str, work_dir: str | None = None, **options) -> DataFrame:
     """Live all-time sum of amount per type, emitted as updates."""
     ws = workspace(spark, "type_total_stream_job", work_dir, **options)
@@ -566,16 +565,14 @@ def velocity_stream_job(
     ``max_count`` and write every count update to the counts topic layout."""
     ws = workspace(spark, "velocity_stream_job", work_dir, **options)
     landing = run_landing(spark, data_dir, ws)
-    schemas = _run_velocity(spark, ws, _landed(spark, ws, landing, whole_batches=True), size, max_count, "offset")
-    return sinks.read_latest(spark, ws.table("window_counts"), schemas["window_counts"], WINDOW_KEYS)
+    schemas = _run_velocity(spark, ws, _landed(spark, ws, landing), size, max_count, "offset")
+    return _strict_counts(spark, ws, schemas)
 
 
 def late_records(spark: SparkSession, ws: Workspace) -> DataFrame:
     """Records the zero-grace rule dropped, from a velocity job's flag table."""
-    flags = sinks.read_appended(spark, ws.table("late_flags"), FLAGGED)
-    return flags.filter(F.col("is_late")).select(
-        "partition", "offset", "userId", F.col("event_time").alias("timestamp"), "window_end", "stream_time"
-    )
+    late = late_rows(sinks.read_appended(spark, ws.table("late_flags"), FLAGGED))
+    return late.select("partition", "offset", "userId", F.col("event_time").alias("timestamp"), "window_end", "stream_time")
 
 
 def stream_late_transaction_report(
@@ -585,7 +582,7 @@ def stream_late_transaction_report(
     stream time that closed its window."""
     ws = workspace(spark, "stream_late_transaction_report", work_dir, **options)
     landing = run_landing(spark, data_dir, ws)
-    _run_velocity(spark, ws, _landed(spark, ws, landing, whole_batches=True), size, MAX_COUNT, "offset")
+    _run_velocity(spark, ws, _landed(spark, ws, landing), size, MAX_COUNT, "offset")
     return late_records(spark, ws)
 
 
@@ -608,7 +605,7 @@ APP_COLUMNS = ["output", "subject", "window_start", "window_end", "total_amount"
 
 def _app_result(spark: SparkSession, ws: Workspace, total_schemas: dict, count_schemas: dict) -> DataFrame:
     totals = sinks.read_latest(spark, ws.table("type_totals"), total_schemas["type_totals"], ["type"])
-    counts = sinks.read_latest(spark, ws.table("window_counts"), count_schemas["window_counts"], WINDOW_KEYS)
+    counts = _strict_counts(spark, ws, count_schemas)
     total_rows = totals.select(
         F.lit("type_total").alias("output"),
         F.col("type").alias("subject"),
@@ -641,7 +638,7 @@ def fraud_detection_app(
     landing = run_landing(spark, data_dir, ws)
     totals, total_schemas = _start_totals(_landed(spark, ws, landing), ws)
     count_schemas = _run_velocity(
-        spark, ws, _landed(spark, ws, landing, whole_batches=True), size, max_count, "offset"
+        spark, ws, _landed(spark, ws, landing), size, max_count, "offset"
     )
     _finish(ws, totals)
     return _app_result(spark, ws, total_schemas, count_schemas)

@@ -7,12 +7,15 @@ from __future__ import annotations
 import json
 import os
 import time
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from cardflow.streaming import jobs, sinks
+from cardflow.plans import history
+from cardflow.streaming import jobs, late_rule, sinks
 from samples import at
 
 LATE_FILES = [
@@ -189,3 +192,34 @@ def test_late_rule_remembers_earlier_runs(spark, scratch_dir):
     write_topic_files(source, LATE_FILES[2:], first_offset=offset, start_index=2)
     resumed = jobs.velocity_stream_job(spark, source, work_dir=work)
     assert window_counts(resumed) == [("A", 0, 4), ("B", 10, 2), ("B", 20, 1)]
+
+
+def split_table(spark, source, target, parts, first_part=0):
+    """Rows of a table dealt to ``parts`` files at random."""
+    rows = spark.read.parquet(source)
+    dealt = rows.withColumn("_part", F.pmod(F.hash(*rows.columns[-3:]), F.lit(parts)))
+    for part in range(first_part, parts):
+        dealt.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(target)
+
+
+def test_backfill_in_any_file_order_equals_the_batch_rule(spark, sf001, scratch_dir, monkeypatch):
+    monkeypatch.setattr(late_rule, "BLOCK_OFFSETS", 100)
+    split_table(spark, f"{sf001}/txn_ledger.parquet", f"{scratch_dir}/txn_ledger.parquet", 5)
+    found = jobs.backfill_fraud_app(spark, scratch_dir, work_dir=f"{scratch_dir}/work", size="1 hour", max_files_per_trigger=1)
+    counts = found.where("output = 'window_count'").select("subject", "window_start", "txn_count")
+    expected = history.strict_window_counts(spark, sf001, size="1 hour").select("userId", "window_start", "txn_count")
+    assert Counter(map(tuple, counts.collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_topic_in_any_order_over_restarts_equals_one_run(spark, sf001, scratch_dir, monkeypatch):
+    monkeypatch.setattr(late_rule, "BLOCK_OFFSETS", 70)
+    once = jobs.velocity_stream_job(spark, sf001, work_dir=f"{scratch_dir}/once", size="1 hour").collect()
+    rows = spark.read.parquet(f"{sf001}/txn_wire.parquet")
+    for part in (1, 0):  # odd offsets first, even ones after a restart
+        rows.where(F.col("offset") % 2 == part).repartition(2).write.mode("append").parquet(f"{scratch_dir}/txn_wire.parquet")
+        work = dict(work_dir=f"{scratch_dir}/work", size="1 hour", max_files_per_trigger=6)
+        twice = jobs.velocity_stream_job(spark, scratch_dir, **work).collect()
+    assert Counter(map(tuple, twice)) == Counter(map(tuple, once))
+    late = jobs.stream_late_transaction_report(spark, sf001, work_dir=f"{scratch_dir}/late", size="1 hour")
+    workspace = jobs.Workspace(f"{scratch_dir}/work")
+    assert Counter(map(tuple, jobs.late_records(spark, workspace).collect())) == Counter(map(tuple, late.collect()))
