@@ -6,10 +6,12 @@ delivered twice has two ``seq`` values and counts twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.operators import aggregates, alerts, audit, changelog, filters, lateness, maps, windows
+from cardflow.operators import aggregates, alerts, audit, backtest, changelog, filters, folds, lateness, maps, windows
 from cardflow.schema import HIGH_VALUE_THRESHOLD, LOW_VALUE_THRESHOLD, MAX_COUNT, WINDOW_SIZE
 from cardflow.operators.running import ROWS_PER_BUCKET
 from cardflow.session import run_dir
@@ -82,6 +84,35 @@ def fold_by_key(
     return changelog.fold_by_key(rows, "userId", init=init, decay=decay, buckets=buckets)
 
 
+def spend_surge_scores(
+    spark: SparkSession,
+    data_dir: str,
+    key: str = "userId",
+    state: str = "excess double, peak double",
+    init: tuple = (0.0, 0.0),
+    step: Callable[[tuple, tuple], tuple] | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Fold each key's records in arrival order. By default the state is a score
+    that rises while spending stays high, and its peak; ``step`` (with ``state``
+    and ``init``) can be any rule from the old state and the next record to the new state."""
+    if step is not None:
+        return folds.fold_records(read_ledger(spark, data_dir), key, state, init, step)
+    rows = read_ledger(spark, data_dir, [key, "amount"])
+    return folds.surge_scores(rows, key, init=init, buckets=ledger_buckets(spark, data_dir, rows_per_bucket))
+
+
+def fraud_rule_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    amounts: Sequence[float] = backtest.AMOUNTS,
+    counts: Sequence[int] = backtest.COUNTS,
+    spans: Sequence[int] = backtest.SPANS,
+) -> DataFrame:
+    """Alerts and alerted users of both fraud rules at several thresholds and window lengths."""
+    return backtest.rule_backtest(read_ledger(spark, data_dir, ["userId", "amount", "event_time"]), amounts, counts, spans)
+
+
 def high_value_filter(
     spark: SparkSession,
     data_dir: str,

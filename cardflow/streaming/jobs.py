@@ -36,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardflow.functions.binary import long_to_bytes, window_key
 from cardflow.functions.payload import transaction_json
 from cardflow.operators import filters, maps
-from cardflow.operators.alerts import ALERT_COLUMNS, high_value_alerts, window_alerts
+from cardflow.operators.alerts import ALERT_COLUMNS, alert_messages, alerts_from_messages, high_value_alerts, window_alerts
 from cardflow.operators.audit import audit_rows
 from cardflow.schema import (
     CREDIT_TOPIC,
@@ -550,6 +550,26 @@ def write_fraud_alerts(
     return high_rows.unionByName(velocity_rows.select(*ALERT_COLUMNS)).select(*ALERT_COLUMNS)
 
 
+def fraud_alert_topic_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, size: str = WINDOW_SIZE,
+    max_count: int = MAX_COUNT, threshold: float = HIGH_VALUE_THRESHOLD, **options
+) -> DataFrame:
+    """Write both kinds of fraud alert as keyed JSON messages to the alert topic
+    (a folder of envelopes, and Kafka where configured); returns the topic read back."""
+    ws = workspace(spark, "fraud_alert_topic_job", work_dir, **options)
+    landing = run_landing(spark, data_dir, ws)
+    high, schemas = _start_fan_out(
+        _landed(spark, ws, landing), ws, "high_value_messages", {"high_value_messages": lambda b: alert_messages(high_value_alerts(b, threshold))}
+    )
+    counts = _window_counts(_landed(spark, ws, landing).filter(F.col("userId").isNotNull()), size, max_count)
+    velocity, more = _start_fan_out(
+        counts, ws, "velocity_messages", {"velocity_messages": lambda b: alert_messages(window_alerts(b.filter(F.col("is_alert"))))}, "update"
+    )
+    _finish(ws, high, velocity)
+    written = [sinks.read_appended(spark, ws.table(name), schema) for name, schema in (schemas | more).items()]
+    return alerts_from_messages(written[0].unionByName(written[1]))
+
+
 def _run_velocity(spark: SparkSession, ws: Workspace, source: DataFrame, size: str, max_count: int, order: str):
     _finish(ws, _start_flags(source, ws, size, order))
     query, schemas = _start_strict_counts(spark, ws, size, max_count)

@@ -223,3 +223,10 @@ def test_topic_in_any_order_over_restarts_equals_one_run(spark, sf001, scratch_d
     late = jobs.stream_late_transaction_report(spark, sf001, work_dir=f"{scratch_dir}/late", size="1 hour")
     workspace = jobs.Workspace(f"{scratch_dir}/work")
     assert Counter(map(tuple, jobs.late_records(spark, workspace).collect())) == Counter(map(tuple, late.collect()))
+
+
+def test_alert_topic_holds_the_alerts(spark, sf001, scratch_dir):
+    work = dict(size="1 day", work_dir=f"{scratch_dir}/work")
+    found = jobs.fraud_alert_topic_job(spark, sf001, **work).drop("topic", "key", "value")
+    expected = jobs.write_fraud_alerts(spark, sf001, size="1 day", work_dir=f"{scratch_dir}/other")
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, expected.collect()))
