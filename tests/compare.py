@@ -19,6 +19,7 @@ TABLES = [
     "txn_ledger",
     "txn_files",
     "window_count_wire",
+    "counted_txn_wire",
     "user_count_store",
     "type_total_store",
 ]
