@@ -9,8 +9,9 @@ Spark's variant functions so that it runs inside the JVM:
   the item) schema; an unknown name rejects the whole payload;
 * missing or null ``amount``, ``price`` and ``quantity`` become 0, numeric
   strings are read as numbers, a fractional ``quantity`` is cut toward zero;
-* numbers and booleans in text fields become their text; an object or array
-  where a scalar belongs rejects the payload.
+* numbers and booleans in text fields become their text, digit for digit; an
+  object or array where a scalar belongs rejects the payload;
+* of several fields with one name, the last counts.
 
 Rejections carry one reason, the first that applies of ``null_or_empty``,
 ``malformed_json``, ``not_an_object``, ``unknown_field`` and ``bad_value``.
@@ -25,7 +26,7 @@ inside them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.schema import ITEM_FIELDS, TRANSACTION_FIELDS
@@ -42,6 +43,13 @@ _INT_MAX_EXCLUSIVE = 2147483648.0
 _INT_MIN_EXCLUSIVE = -2147483649.0
 _TEXT_FIELDS = ["transactionId", "userId", "location", "type"]
 
+# A number that is the value of a text field, at either level.
+_JSON_SPACE = r"[ \t\r\n]*+"
+_NUMBER_AS_TEXT = (
+    rf'("(?:{"|".join([*_TEXT_FIELDS, "itemId", "name"])})"{_JSON_SPACE}:{_JSON_SPACE})'
+    rf"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)(?={_JSON_SPACE}[,}}])"
+)
+
 # Kinds ``schema_of_variant`` reports for values that read cleanly into an
 # item's text and number fields; an item array whose merged schema uses only
 # these is decoded by one typed cast instead of per-element lambdas.
@@ -328,19 +336,28 @@ def exactly_one_json_value(text: Column) -> Column:
     return F.coalesce((length("]") == 1) & (length(",0]") == 2), F.lit(False))
 
 
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's JSON parser keep the last of several fields with one
+    name; by default it rejects the text."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse_json(text: Column) -> Column:
+    """Variant of exactly one JSON value, else null. Numbers in text fields are
+    quoted first, so that ``7.50`` does not become ``7.5``."""
+    return F.when(
+        exactly_one_json_value(text) & F.is_valid_utf8(text),
+        F.try_parse_json(F.regexp_replace(text, _NUMBER_AS_TEXT, '$1"$2"')),
+    )
+
+
 def decode_frame(df: DataFrame, text: str, missing: str, out: str = "tx") -> DataFrame:
     """Add struct ``out`` (six transaction fields and ``reason``) decoded from
     JSON text column ``text``; boolean column ``missing`` flags null or empty
     raw values, which are rejected as ``null_or_empty``."""
     parsed = f"_{out}_json"
-    text_col = F.col(text)
-    staged = df.withColumn(
-        parsed,
-        F.when(
-            ~F.col(missing) & exactly_one_json_value(text_col) & F.is_valid_utf8(text_col),
-            F.try_parse_json(text_col),
-        ),
-    )
+    keep_last_of_repeated_keys(df.sparkSession)
+    staged = df.withColumn(parsed, F.when(~F.col(missing), parse_json(F.col(text))))
     decoded = decode_variant_frame(staged, parsed, out)
     fixed = F.col(out).withField(
         "reason", F.when(F.col(missing), F.lit(NULL_OR_EMPTY)).otherwise(F.col(out)["reason"])

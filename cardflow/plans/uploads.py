@@ -24,6 +24,12 @@ def rejected_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.rejected_documents(read_transaction_files(spark, data_dir))
 
 
+def rejected_upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which element of each rejected file fails first and why, so that its
+    sender can mend it."""
+    return files.first_faults(read_transaction_files(spark, data_dir))
+
+
 def publish_uploaded_files(spark: SparkSession, data_dir: str, destination: str | None = None,
                            kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Publish each valid file's transactions keyed by transaction id and report

@@ -35,7 +35,8 @@ def normalise(value):
             return "nan"
         if value == 0:
             return "0"
-        return f"{value:.9g}"
+        # Sums of cents often end in a 5 just behind the last digit kept.
+        return f"{value * (1 + 1e-12):.9g}"
     if isinstance(value, int):
         return value
     if isinstance(value, dt.datetime):

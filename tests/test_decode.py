@@ -65,6 +65,20 @@ def test_coercions(spark):
     assert rows[5].items is None and rows[6].items == []
 
 
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    rows = decode(spark, [b'{"userId":7.50,"location": 1e5 }', b'{"items":[{"itemId":0.10,"name":-3}]}',
+                          b'{"location":"x\\"userId\\":7.50,","amount":7.50}', b'{"userId":07}'])
+    assert (rows[0].userId, rows[0].location) == ("7.50", "1e5")
+    assert (rows[1]["items"][0].itemId, rows[1]["items"][0].name) == ("0.10", "-3")
+    assert (rows[2].location, rows[2].amount) == ('x"userId":7.50,', 7.5)
+    assert rows[3].reason == "malformed_json"
+
+
+def test_last_of_repeated_fields_counts(spark):
+    row = decode(spark, [b'{"userId":"a","amount":1,"userId":"b","items":[{"price":1,"price":2}]}'])[0]
+    assert (row.reason, row.userId, row["items"][0].price) == (None, "b", 2.0)
+
+
 def test_text_kept_exactly(spark):
     rows = decode(spark, ['{"location":"  Côte d\'Ivoire ","type":"Débit"}'.encode()])
     assert rows[0].location == "  Côte d'Ivoire " and rows[0].type == "Débit"
