@@ -3,14 +3,20 @@
 Every document is scored against all others: its own n-grams are taken out of
 the counts first. Counting is a join in both directions. Groups of documents
 send each of their distinct n-grams once to the partition of its hash; there
-the counts of all groups are added up, and every group gets the sums back to
-score its documents. However frequent an n-gram is, a group sends it once.
+the counts of all groups are added up, and every group gets back what the others
+counted, to score its documents. However frequent an n-gram is, a group sends it
+once.
+
+N-grams travel as sorted 56-bit hashes, each as its distance from the one before,
+and most answers are 0, so both pack tightly. Among 10 billion different n-grams
+one in several million shares its hash with another.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -50,10 +56,27 @@ def document_score(own: list[np.ndarray], counts: list[np.ndarray], total: int)
     return float(score.sum())
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Unsigned numbers, compressed byte place by byte place: the high bytes of
+    small numbers are all zero."""
+    places = np.ascontiguousarray(numbers, "<u8").view(np.uint8).reshape(-1, 8).T
+    return pa.compress(places.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, n: int) -> np.ndarray:
+    """The ``n`` numbers given to ``pack``."""
+    places = np.frombuffer(pa.decompress(packed, 8 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(places.reshape(8, n).T).view("<u8").ravel()
+
+
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *parts])
+
+
 def _group_grams(texts: pd.Series, order: int) -> tuple[list[list[np.ndarray]], np.ndarray, np.ndarray, np.ndarray]:
     """N-gram keys of each text, then their distinct keys, places and counts."""
     grams = [gram_keys(text, order) for text in texts]
-    flat = np.concatenate([np.zeros(0, np.uint64), *(k for keys in grams for k in keys)])
+    flat = _joined([k for keys in grams for k in keys]) >> np.uint64(8)
     return grams, *np.unique(flat, return_inverse=True, return_counts=True)
 
 
@@ -74,23 +97,31 @@ def score_documents(docs: DataFrame, order: int = 3, id_col: str = "doc_id", tex
 
     def send(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         _, keys, _, counts = _group_grams(group.sort_values(["id", "text"])["text"], order)
-        slices = ((keys >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
+        slices = ((keys >> np.uint64(24)) * np.uint64(groups)) >> np.uint64(32)
         cuts = np.flatnonzero(np.diff(slices, prepend=~slices[:1])) if len(keys) else []
-        split = lambda x: [part.tobytes() for part in np.split(x, cuts)[1:]]
-        return pd.DataFrame({"slice": [int(slices[c]) for c in cuts], "part": key[0], "keys": split(keys), "counts": split(counts.astype("<i4"))})
+        split = lambda x: np.split(x, cuts)[1:]
+        return pd.DataFrame({
+            "slice": [int(slices[c]) for c in cuts],
+            "part": key[0],
+            "n": [len(k) for k in split(keys)],
+            "keys": [pack(np.diff(k, prepend=np.uint64(0))) for k in split(keys)],
+            "counts": [pack(c) for c in split(counts)],
+        })
 
     def add_up(key: tuple, sent: pd.DataFrame) -> pd.DataFrame:
-        keys = np.frombuffer(b"".join(sent["keys"]), np.uint64)
-        counts = np.frombuffer(b"".join(sent["counts"]), "<i4")
+        keys = _joined([np.cumsum(unpack(*k), dtype=np.uint64) for k in zip(sent["keys"], sent["n"])])
+        counts = _joined([unpack(*c) for c in zip(sent["counts"], sent["n"])])
         _, place = np.unique(keys, return_inverse=True)
-        sums = np.bincount(place, counts)[place].astype("<i8")
-        ends = np.cumsum([len(c) // 4 for c in sent["counts"]])[:-1]
-        return pd.DataFrame({"part": sent["part"], "slice": key[0], "sums": [s.tobytes() for s in np.split(sums, ends)]})
+        others = np.bincount(place, counts)[place].astype(np.uint64) - counts
+        parts = np.split(others, np.cumsum(sent["n"])[:-1])
+        return pd.DataFrame({"part": sent["part"], "slice": key[0], "n": sent["n"], "others": [pack(o) for o in parts]})
 
     def score(key: tuple, group: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["id", "text"])
-        grams, _, place, _ = _group_grams(group["text"], order)
-        corpus = np.frombuffer(b"".join(sums.sort_values("slice")["sums"]), "<i8")[place]
+        grams, _, place, counted = _group_grams(group["text"], order)
+        sums = sums.sort_values("slice")
+        others = _joined([unpack(*o) for o in zip(sums["others"], sums["n"])]).astype(np.int64)
+        corpus = (others + counted)[place]
         rows, at = [], 0
         for keys in grams:
             own, counts = [], []
@@ -103,6 +134,6 @@ def score_documents(docs: DataFrame, order: int = 3, id_col: str = "doc_id", tex
         return pd.DataFrame(rows, columns=["n_words", "log_score"]).assign(id=group["id"].to_numpy())
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    sums = by_part.applyInPandas(send, "slice long, part long, keys binary, counts binary").groupBy("slice").applyInPandas(add_up, "part long, slice long, sums binary")
+    sums = by_part.applyInPandas(send, "slice long, part long, n long, keys binary, counts binary").groupBy("slice").applyInPandas(add_up, "part long, slice long, n long, others binary")
     scored = by_part.cogroup(sums.groupBy("part")).applyInPandas(score, f"id {id_type}, n_words long, log_score double")
     return scored.withColumn("perplexity", F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))))
