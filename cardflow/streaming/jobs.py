@@ -6,7 +6,10 @@ with the same workspace resumes from its checkpoints: no record is lost or
 counted twice. The ``(spark, data_dir)`` functions run with
 ``availableNow`` -- process everything that has landed, then stop -- and
 return the job's final result read back from its tables; pass another
-``trigger`` to run continuously.
+``trigger`` to run continuously. The frame returned then shows only the start;
+running totals and counts are found, as of the last micro-batch, in the
+temporary views ``type_total``, ``location_count``, ``user-txn-count-store`` and
+``user_window_counts`` of the session that started the job.
 
 Layout of the jobs:
 
@@ -136,13 +139,21 @@ def _start_fan_out(
     outputs: dict[str, Callable[[DataFrame], DataFrame]],
     output_mode: str = "append",
     tables: dict[str, str] | None = None,
+    named: tuple[str, str, list[str]] | None = None,
 ) -> tuple[StreamingQuery, dict[str, T.StructType]]:
+    """Start a query that writes ``outputs``. ``named`` is a view, the output whose
+    latest rows it shows, and their keys; it is renewed after each micro-batch."""
     schemas = _schemas(stream, outputs)
     tables = {n: (tables or {}).get(n, ws.table(n)) for n in outputs}
     envelope_outputs = tuple(n for n, schema in schemas.items() if {"key", "value", "topic"} <= set(schema.fieldNames()))
+    spark, renew = stream.sparkSession, None
+    if named:
+        view, shown, keys = named
+        renew = lambda: sinks.name_latest(spark, view, tables[shown], schemas[shown], keys)
+        renew()
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(sinks.fan_out(outputs, tables, ws.kafka_options, envelope_outputs))
+        .foreachBatch(sinks.fan_out(outputs, tables, ws.kafka_options, envelope_outputs, renew))
         .option("checkpointLocation", ws.checkpoint(name))
         .trigger(**ws.trigger)
     )
@@ -391,10 +402,10 @@ def _start_totals(stream: DataFrame, ws: Workspace) -> tuple[StreamingQuery, dic
             F.format_string("total amount for type %s is now %s", F.col("type"), F.col("total_amount").cast("string")),
         ),
     }
-    return _start_fan_out(totals, ws, "type_totals", outputs, "update")
+    return _start_fan_out(totals, ws, "type_totals", outputs, "update", named=("type_total", "type_totals", ["type"]))
 
 
-def _start_counts(stream: DataFrame, ws: Workspace, key: str, table: str) -> tuple[StreamingQuery, dict]:
+def _start_counts(stream: DataFrame, ws: Workspace, key: str, table: str, view: str) -> tuple[StreamingQuery, dict]:
     counts = stream.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("txn_count"))
     outputs = {
         table: lambda b: b,
@@ -403,7 +414,7 @@ def _start_counts(stream: DataFrame, ws: Workspace, key: str, table: str) -> tup
             F.format_string("%s %s has %d transactions", F.lit(key), F.col(key), F.col("txn_count")),
         ),
     }
-    return _start_fan_out(counts, ws, table, outputs, "update")
+    return _start_fan_out(counts, ws, table, outputs, "update", named=(view, table, [key]))
 
 
 def _window_counts(rows: DataFrame, size: str, max_count: int, count: F.Column | None = None) -> DataFrame:
@@ -488,7 +499,7 @@ def location_count_job(spark: SparkSession, data_dir: str, work_dir: str | None
     """Live all-time count per location, emitting each changed count."""
     ws = workspace(spark, "location_count_job", work_dir, **options)
     landing = run_landing(spark, data_dir, ws)
-    query, schemas = _start_counts(_landed(spark, ws, landing), ws, "location", "location_counts")
+    query, schemas = _start_counts(_landed(spark, ws, landing), ws, "location", "location_counts", "location_count")
     _finish(ws, query)
     return sinks.read_latest(spark, ws.table("location_counts"), schemas["location_counts"], ["location"])
 
@@ -498,11 +509,9 @@ def user_count_job(spark: SparkSession, data_dir: str, work_dir: str | None = No
     also registered as a temporary view of that name."""
     ws = workspace(spark, "user_count_job", work_dir, **options)
     landing = run_landing(spark, data_dir, ws)
-    query, schemas = _start_counts(_landed(spark, ws, landing), ws, "userId", USER_COUNT_STORE_NAME)
+    query, schemas = _start_counts(_landed(spark, ws, landing), ws, "userId", USER_COUNT_STORE_NAME, USER_COUNT_STORE_NAME)
     _finish(ws, query)
-    store = sinks.read_latest(spark, ws.table(USER_COUNT_STORE_NAME), schemas[USER_COUNT_STORE_NAME], ["userId"])
-    store.createOrReplaceTempView(f"`{USER_COUNT_STORE_NAME}`")
-    return store
+    return sinks.read_latest(spark, ws.table(USER_COUNT_STORE_NAME), schemas[USER_COUNT_STORE_NAME], ["userId"])
 
 
 def materialized_user_window_counts(
@@ -515,11 +524,9 @@ def materialized_user_window_counts(
     landing = run_landing(spark, data_dir, ws)
     valid = _landed(spark, ws, landing).filter(F.col("userId").isNotNull())
     counts = _window_counts(valid, size, MAX_COUNT).drop("is_alert")
-    query, schemas = _start_fan_out(counts, ws, view_name, {view_name: lambda b: b}, "update")
+    query, schemas = _start_fan_out(counts, ws, view_name, {view_name: lambda b: b}, "update", named=(view_name, view_name, WINDOW_KEYS))
     _finish(ws, query)
-    table = sinks.read_latest(spark, ws.table(view_name), schemas[view_name], WINDOW_KEYS)
-    table.createOrReplaceTempView(view_name)
-    return table
+    return sinks.read_latest(spark, ws.table(view_name), schemas[view_name], WINDOW_KEYS)
 
 
 def write_fraud_alerts(

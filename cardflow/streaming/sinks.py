@@ -33,6 +33,7 @@ def fan_out(
     tables: dict[str, str],
     kafka_options: dict[str, str] | None = None,
     kafka_outputs: tuple[str, ...] = (),
+    after_batch: Callable[[], None] | None = None,
 ):
     """A ``foreachBatch`` function writing each named output of a micro-batch.
 
@@ -42,7 +43,7 @@ def fan_out(
     (one that only moves the watermark) writes nothing. Outputs named in
     ``kafka_outputs`` (envelope rows with ``key``, ``value`` and ``topic``)
     are also sent to Kafka when ``kafka_options`` are given; Kafka delivery
-    is at least once.
+    is at least once. ``after_batch`` is called once the outputs are written.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -55,6 +56,8 @@ def fan_out(
                 write_batch(rows, tables[name], batch_id)
                 if kafka_options and name in kafka_outputs:
                     rows.select("key", "value", "topic").write.format("kafka").options(**kafka_options).save()
+            if after_batch:
+                after_batch()
         finally:
             batch.unpersist()
 
@@ -100,6 +103,13 @@ def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType, keys:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def name_latest(spark: SparkSession, view: str, table_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Register the content that an update table has now as the temporary view
+    ``view``. A view keeps the files it found, so running jobs call this again
+    after each micro-batch."""
+    latest = read_latest(spark, table_dir, schema, keys)
+    latest.createOrReplaceTempView(f"`{view}`")
+    return latest
 
 
 def compact_changelog(

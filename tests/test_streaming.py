@@ -230,3 +230,32 @@ def test_alert_topic_holds_the_alerts(spark, sf001, scratch_dir):
     found = jobs.fraud_alert_topic_job(spark, sf001, **work).drop("topic", "key", "value")
     expected = jobs.write_fraud_alerts(spark, sf001, size="1 day", work_dir=f"{scratch_dir}/other")
     assert Counter(map(tuple, found.collect())) == Counter(map(tuple, expected.collect()))
+
+
+def wait_for(read, expected, seconds=90):
+    """Poll a running job's named table until it holds the expected rows."""
+    end = time.time() + seconds
+    while (found := sorted(map(tuple, read()))) != expected:
+        assert time.time() < end, found
+        time.sleep(0.5)
+
+
+@pytest.mark.parametrize("job,query,first,second", [
+    (jobs.user_count_job, "select userId, txn_count from `user-txn-count-store`", [("A", 3)], [("A", 5), ("B", 1)]),
+    (jobs.type_total_stream_job, "select type, total_amount from type_total", [("Credit", 30010.0), ("debit", 10.0)], [("Credit", 60010.0), ("debit", 30.0)]),
+    (jobs.materialized_user_window_counts, "select userId, second(window_start), txn_count from user_window_counts", [("A", 0, 3)], [("A", 0, 5), ("B", 10, 1)]),
+])
+def test_named_tables_follow_a_running_job(spark, scratch_dir, job, query, first, second):
+    source = os.path.join(scratch_dir, "topic")
+    os.makedirs(source)
+    following = write_topic_files(source, LATE_FILES[:1])
+    running = {q.id for q in spark.streams.active}
+    job(spark, source, work_dir=os.path.join(scratch_dir, "work"), trigger={"processingTime": "1 second"})
+    try:
+        wait_for(lambda: spark.sql(query).collect(), first)
+        write_topic_files(source, LATE_FILES[1:2], following, start_index=1)
+        wait_for(lambda: spark.sql(query).collect(), second)
+    finally:
+        for started in spark.streams.active:
+            if started.id not in running:
+                started.stop()
