@@ -47,6 +47,7 @@ from cardflow.schema import (
     HIGH_VALUE_THRESHOLD,
     LOW_VALUE_THRESHOLD,
     MAX_COUNT,
+    TRANSACTIONS_TOPIC,
     USER_COUNT_STORE_NAME,
     WINDOW_COUNTS_TOPIC,
     WINDOW_SIZE,
@@ -193,6 +194,20 @@ def quarantined_records(spark: SparkSession, landing_dir: str) -> DataFrame:
     return landed.select("partition", "offset", F.col("raw_key").alias("key"), F.col("raw_value").alias("value"), "reason")
 
 
+def quarantine_stream_job(spark: SparkSession, data_dir: str, work_dir: str | None = None, **options) -> DataFrame:
+    """Set each undecodable envelope aside with its reason as it arrives, while
+    valid transactions pass on to the decoded table; returns the quarantine.
+
+    Both are parts of the landing table, ``is_valid=false`` and ``is_valid=true``,
+    which Spark's file sink fills exactly once."""
+    ws = workspace(spark, "quarantine_stream_job", work_dir, **options)
+    rejected = landed_table(spark, run_landing(spark, data_dir, ws)).filter(~F.col("is_valid"))
+    return rejected.select(
+        F.lit(TRANSACTIONS_TOPIC).alias("topic"), "partition", "offset", F.col("event_time").alias("timestamp"),
+        F.col("raw_key").alias("key"), F.col("raw_value").alias("value"), "reason",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Stateless jobs: decode and write from one foreachBatch.
 
@@ -701,6 +716,7 @@ __all__ = [
     "large_transaction_log_job",
     "location_count_job",
     "materialized_user_window_counts",
+    "quarantine_stream_job",
     "quarantined_records",
     "read_transaction_stream",
     "stream_fold_by_key",
