@@ -1,11 +1,10 @@
-"""Removing repeated passages by longest previous factors in suffix order.
-
-A position's suffix is compared by its first ``length`` bytes. In suffix order
-equal beginnings lie side by side, so the previous smaller and the next greater
-position of a run of equals tell whether the passage also starts earlier or
-later: the two halves of a longest-previous-factor array, cut off at
-``length``. Order is that of 64-bit fingerprints of these beginnings: any order
-that keeps equals together finds the same matches.
+"""Removing passages of a fixed length that also stand elsewhere.
+
+A position's suffix is compared by its first ``length`` bytes only, so whole
+suffixes are never sorted and no lengths of longer matches are kept. Suffixes are
+ordered by 64-bit fingerprints of these beginnings, which brings equal ones side
+by side; the neighbours among equals tell whether the passage also starts earlier
+or later.
 
 Only suffixes that can have a match are sorted. Each window of ``length`` bytes
 is marked by its smallest 32-byte hash; neighbouring windows with one mark form
