@@ -75,7 +75,7 @@ def roll_day(spark: SparkSession, stores_dir: str, start: DataFrame, day: dt.dat
     )
     folder = f"{stores_dir}/versions/{day}-{uuid.uuid4().hex}"
     rolled.write.parquet(folder)
-    spark.createDataFrame([(day, folder)], COMMITS).coalesce(1).write.mode("append").parquet(f"{stores_dir}/commits")
+    spark.range(1).select(F.lit(day).alias("day"), F.lit(folder).alias("folder")).coalesce(1).write.mode("append").parquet(f"{stores_dir}/commits")
 
 
 def movements(spark: SparkSession, stores_dir: str) -> DataFrame:
