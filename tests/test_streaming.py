@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardflow.plans import history
 from cardflow.streaming import jobs, late_rule, sinks
-from samples import at
+from samples import at, envelopes, sample_payload
 
 LATE_FILES = [
     [("A", 1), ("A", 2), ("A", 3)],
@@ -259,3 +259,20 @@ def test_named_tables_follow_a_running_job(spark, scratch_dir, job, query, first
         for started in spark.streams.active:
             if started.id not in running:
                 started.stop()
+
+
+@pytest.fixture()
+def no_small_tables(spark):
+    """Joins as Spark plans them between large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("job", [jobs.item_expansion_job])
+def test_rows_of_one_micro_batch_are_read_by_many_tasks(spark, scratch_dir, no_small_tables, job):
+    envelopes(spark, [sample_payload(i % 5) for i in range(200)]).write.parquet(f"{scratch_dir}/txn_wire.parquet")
+    result = job(spark, scratch_dir, work_dir=f"{scratch_dir}/work")
+    tasks = [r["count"] for r in result.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert sum(tasks) >= 200
+    assert max(tasks) < sum(tasks) / 2
