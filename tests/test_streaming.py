@@ -269,7 +269,7 @@ def no_small_tables(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("job", [jobs.item_expansion_job, jobs.item_values_job, jobs.debit_credit_routing_job])
+@pytest.mark.parametrize("job", [jobs.item_expansion_job, jobs.item_values_job, jobs.debit_credit_routing_job, jobs.transaction_description_job])
 def test_rows_of_one_micro_batch_are_read_by_many_tasks(spark, scratch_dir, no_small_tables, job):
     envelopes(spark, [sample_payload(i % 5) for i in range(200)]).write.parquet(f"{scratch_dir}/txn_wire.parquet")
     result = job(spark, scratch_dir, work_dir=f"{scratch_dir}/work")
