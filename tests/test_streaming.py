@@ -276,3 +276,10 @@ def test_rows_of_one_micro_batch_are_read_by_many_tasks(spark, scratch_dir, no_s
     tasks = [r["count"] for r in result.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
     assert sum(tasks) >= 200
     assert max(tasks) < sum(tasks) / 2
+
+
+def test_window_counts_are_read_without_a_join_by_micro_batch(spark, scratch_dir, no_small_tables):
+    write_topic_files(scratch_dir, LATE_FILES)
+    result = jobs.velocity_stream_job(spark, scratch_dir, work_dir=f"{scratch_dir}/work")
+    assert window_counts(result) == [("A", 0, 4), ("B", 10, 2), ("B", 20, 1)]
+    assert "SortMergeJoin" not in result._jdf.queryExecution().toString()
