@@ -8,7 +8,9 @@ import math
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.functions import is_valid_utf8
 
+from cardflow.functions import payload
 from cardflow.sources import wire
 from cardflow.sources.window_counts import malformed_window_counts
 from cardflow.sinks.envelopes import encode_transactions
@@ -124,3 +126,22 @@ def test_window_start_outside_the_calendar_is_malformed(spark):
     key = b"12345678" + (9_223_372_036_854_770_000).to_bytes(8, "big")
     rows = spark.createDataFrame([(bytearray(key), bytearray(8))], "key binary, value binary")
     assert malformed_window_counts(rows).count() == 1
+
+
+USUAL = [
+    b'{"transactionId":"t","userId":"\xc3\xbc","amount":12.50,"location":null,"type":"debit","items":[{"itemId":"i","name":"n","price":0.1,"quantity":2.9}]}',
+    b' { "type" : "a" , "type" : "b" , "userId" : "x", "userId" : null, "amount" : -3 } \n',
+    b'{"items":[{},{"price":null,"quantity":-7.5}],"amount":999999999999999.123456789}',
+    b'{"items":[{"quantity":3000000000}]}',
+    b'{"items":[' + b",".join([b'{"itemId":"i"}'] * 20_000) + b"]}",
+    b"{}",
+]
+UNUSUAL = [b'{"amount":-0.0}', b'{"userId":7.50}', b'{"userId":"a\\n"}', b'{"userId":"a",}', b'{"userId":"\xff"}', b'{"amount":01}', b'{"userId":"a"},{}', b'{"items":[{},]}']
+
+
+def test_reading_in_one_pass_equals_the_field_by_field_checks(spark, monkeypatch):
+    text = envelopes(spark, USUAL + UNUSUAL).orderBy("offset").selectExpr("cast(value as string) text")
+    assert [r[0] for r in text.select(text.text.rlike(payload._USUAL_TRANSACTION) & is_valid_utf8("text")).collect()] == [True] * len(USUAL) + [False] * len(UNUSUAL)
+    found = decode(spark, USUAL + UNUSUAL)
+    monkeypatch.setattr(payload, "_USUAL_TRANSACTION", "(?!)")
+    assert list(map(str, found)) == list(map(str, decode(spark, USUAL + UNUSUAL)))
