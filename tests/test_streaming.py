@@ -283,3 +283,22 @@ def test_window_counts_are_read_without_a_join_by_micro_batch(spark, scratch_dir
     result = jobs.velocity_stream_job(spark, scratch_dir, work_dir=f"{scratch_dir}/work")
     assert window_counts(result) == [("A", 0, 4), ("B", 10, 2), ("B", 20, 1)]
     assert "SortMergeJoin" not in result._jdf.queryExecution().toString()
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tables_are_scanned_once_unless_a_micro_batch_was_replayed(spark, scratch_dir):
+    handler = sinks.fan_out({"t": lambda b: b.where("n < 9")}, {"t": scratch_dir + "/t"})
+    first = spark.createDataFrame([(1, "a"), (None, None), (1, "a")], "n int, s string")
+    handler(first, 0)
+    handler(first.where("n = 1"), 1)
+    once = sinks.read_table(spark, scratch_dir + "/t", first.schema)
+    assert plan(once).count("Scan parquet") == 1 and "Join" not in plan(once)
+    assert sorted(map(tuple, once.collect())) == [(0, 1, "a"), (0, 1, "a"), (1, 1, "a"), (1, 1, "a")]
+    handler(spark.createDataFrame([(2, None)], first.schema), 1)  # replayed: the later attempt counts
+    handler(spark.createDataFrame([(9, "no row is written")], first.schema), 0)
+    replayed = sinks.read_table(spark, scratch_dir + "/t", first.schema)
+    assert replayed.columns == once.columns
+    assert sorted(map(tuple, replayed.collect())) == [(0, 1, "a"), (0, 1, "a"), (1, 2, None)]
