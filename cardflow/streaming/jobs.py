item_expansion_job and other record jobs: hold only the columns used

Symptom: Each micro-batch was held with every decoded column and the raw payload of every record while its outputs were written, though item_expansion_job uses the id and the items.
Evidence: the profiler over 666,266 envelopes: 1199 CPU seconds a GB, 1475 MB in the largest executor, 3,692,670 rows read. Most of the CPU time lay in the stage that decodes and holds the micro-batch.
Fix: Each job names the columns that its outputs read. Raw bytes are kept for rejected records only, for the quarantine, and keys where the job passes them on.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1308 -> 1178 s, shuffle 1.08 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 3.42 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 5439 -> 3827 s, shuffle 6.48 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 41.30 -> 20.43 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 1221 -> 936 s, shuffle 1.08 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 3.42 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -47,6 +47,7 @@ from cardflow.schema import (
     HIGH_VALUE_THRESHOLD,
     LOW_VALUE_THRESHOLD,
     MAX_COUNT,
+    TRANSACTION_FIELDS,
     TRANSACTIONS_TOPIC,
     USER_COUNT_STORE_NAME,
     WINDOW_COUNTS_TOPIC,
@@ -227,20 +228,25 @@ def _stateless_job(
     data_dir: str,
     job: str,
     outputs: dict[str, Callable[[DataFrame], DataFrame]],
+    reads: list[str],
     work_dir: str | None,
     options: dict,
     tables: dict[str, str] | None = None,
 ) -> tuple[Workspace, dict[str, T.StructType]]:
     """Decode the topic and write ``outputs`` of the valid records plus the
-    quarantine from one ``foreachBatch`` per micro-batch. ``tables`` gives the
-    folders of outputs that don't go to the workspace."""
+    quarantine from one ``foreachBatch`` per micro-batch. A micro-batch is held
+    while they are written, so it has only the columns that they use: ``reads``
+    and, for the quarantine, the raw bytes of rejected records. ``tables`` gives
+    the folders of outputs that don't go to the workspace."""
     ws = workspace(spark, job, work_dir, **options)
     envelopes = envelope_stream(
         spark, data_dir, max_files_per_trigger=ws.max_files_per_trigger, kafka_options=ws.kafka_options
     )
     writers = {name: (lambda build: lambda b: build(_valid(b)))(build) for name, build in outputs.items()}
     writers["quarantine"] = _quarantine
-    query, schemas = _start_fan_out(decoded_stream(envelopes), ws, job, writers, tables=tables)
+    raw = [F.when(~F.col("is_valid"), F.col(c)).alias(c) for c in ("raw_key", "raw_value") if c not in reads]
+    held = decoded_stream(envelopes).select("partition", "offset", *reads, *raw, "reason", "is_valid")
+    query, schemas = _start_fan_out(held, ws, job, writers, tables=tables)
     _finish(ws, query)
     return ws, schemas
 
@@ -288,7 +294,8 @@ def high_value_alert_job(
                          F.coalesce("userId", F.lit("null"))),
     )
     tables = {"output": destination} if destination else None
-    ws, schemas = _stateless_job(spark, data_dir, "high_value_alert_job", _with_audit(main, audit), work_dir, options, tables)
+    reads = ["transactionId", "userId", "amount", "location", "type"]
+    ws, schemas = _stateless_job(spark, data_dir, "high_value_alert_job", _with_audit(main, audit), reads, work_dir, options, tables)
     return sinks.read_appended(spark, destination or ws.table("output"), schemas["output"])
 
 
@@ -309,7 +316,7 @@ def large_transaction_log_job(
                          F.coalesce("userId", F.lit("null"))),
     )
     ws, schemas = _stateless_job(
-        spark, data_dir, "large_transaction_log_job", _with_audit(main, audit), work_dir, options
+        spark, data_dir, "large_transaction_log_job", _with_audit(main, audit), ["transactionId", "userId", "amount"], work_dir, options
     )
     return _result(spark, ws, schemas)
 
@@ -321,7 +328,7 @@ def user_spend_summary_job(spark: SparkSession, data_dir: str, work_dir: str | N
         return maps.rekey_user_spend(valid, carry=["partition", "offset"])
 
     audit = _tap("INFO", "user_spend", "key", lambda: F.lit(None), lambda: F.col("value"))
-    ws, schemas = _stateless_job(spark, data_dir, "user_spend_summary_job", _with_audit(main, audit), work_dir, options)
+    ws, schemas = _stateless_job(spark, data_dir, "user_spend_summary_job", _with_audit(main, audit), ["userId", "amount"], work_dir, options)
     return _result(spark, ws, schemas)
 
 
@@ -333,7 +340,7 @@ def transaction_description_job(spark: SparkSession, data_dir: str, work_dir: st
 
     audit = _tap("INFO", "transaction_description", "key", lambda: F.lit(None), lambda: F.col("value"))
     ws, schemas = _stateless_job(
-        spark, data_dir, "transaction_description_job", _with_audit(main, audit), work_dir, options
+        spark, data_dir, "transaction_description_job", _with_audit(main, audit), ["key", "userId", "amount"], work_dir, options
     )
     return _result(spark, ws, schemas)
 
@@ -357,7 +364,7 @@ def item_expansion_job(spark: SparkSession, data_dir: str, work_dir: str | None
     def main(valid: DataFrame) -> DataFrame:
         return maps.explode_items_by_transaction(valid, carry=["partition", "offset"])
 
-    ws, schemas = _stateless_job(spark, data_dir, "item_expansion_job", _with_audit(main, _item_audit), work_dir, options)
+    ws, schemas = _stateless_job(spark, data_dir, "item_expansion_job", _with_audit(main, _item_audit), ["transactionId", "items"], work_dir, options)
     return _result(spark, ws, schemas)
 
 
@@ -367,7 +374,7 @@ def item_values_job(spark: SparkSession, data_dir: str, work_dir: str | None = N
     def main(valid: DataFrame) -> DataFrame:
         return maps.explode_item_values(valid, carry=["partition", "offset"])
 
-    ws, schemas = _stateless_job(spark, data_dir, "item_values_job", _with_audit(main, _item_audit), work_dir, options)
+    ws, schemas = _stateless_job(spark, data_dir, "item_values_job", _with_audit(main, _item_audit), ["key", "items"], work_dir, options)
     return _result(spark, ws, schemas)
 
 
@@ -392,7 +399,8 @@ def debit_credit_routing_job(spark: SparkSession, data_dir: str, work_dir: str |
                  lambda: F.concat(F.lit("routed to "), F.col("topic")))
     outputs = {topic: branch(topic) for topic in (DEBIT_TOPIC, CREDIT_TOPIC)}
     outputs["audit"] = lambda valid: audit(routed(valid))
-    ws, schemas = _stateless_job(spark, data_dir, "debit_credit_routing_job", outputs, work_dir, options)
+    reads = ["raw_key", *TRANSACTION_FIELDS]
+    ws, schemas = _stateless_job(spark, data_dir, "debit_credit_routing_job", outputs, reads, work_dir, options)
     debit = _result(spark, ws, schemas, DEBIT_TOPIC)
     credit = _result(spark, ws, schemas, CREDIT_TOPIC)
     return debit.unionByName(credit)

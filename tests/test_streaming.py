@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardflow.plans import history
+from cardflow.sources.wire import decode_envelopes
 from cardflow.streaming import jobs, late_rule, sinks
 from samples import at, envelopes, sample_payload
 
@@ -302,3 +303,22 @@ def test_tables_are_scanned_once_unless_a_micro_batch_was_replayed(spark, scratc
     replayed = sinks.read_table(spark, scratch_dir + "/t", first.schema)
     assert replayed.columns == once.columns
     assert sorted(map(tuple, replayed.collect())) == [(0, 1, "a"), (0, 1, "a"), (1, 2, None)]
+
+
+def test_micro_batches_hold_only_what_their_outputs_use(spark, scratch_dir, monkeypatch):
+    held = []
+    start = jobs._start_fan_out
+    monkeypatch.setattr(jobs, "_start_fan_out", lambda stream, *a, **b: held.append(stream.columns) or start(stream, *a, **b))
+    # The second payload is broken on purpose for the test.
+    topic = envelopes(spark, [sample_payload(0), b"{broken", sample_payload(1)], keys=[b"U1", b"\xff", None])
+    topic.write.parquet(f"{scratch_dir}/txn_wire.parquet")
+    items = jobs.item_expansion_job(spark, scratch_dir, work_dir=f"{scratch_dir}/items")
+    assert held == [["partition", "offset", "transactionId", "items", "raw_key", "raw_value", "reason", "is_valid"]]
+    assert items.count() == 6
+    routed = jobs.debit_credit_routing_job(spark, scratch_dir, work_dir=f"{scratch_dir}/routed")
+    assert sorted((r.offset, r.topic, r.key and bytes(r.key)) for r in routed.collect()) == [
+        (0, "debit_transactions", b"U1"), (2, "credit_transactions", None)]
+    expected = decode_envelopes(topic).where("reason is not null").select("partition", "offset", "raw_key", "raw_value", "reason")
+    for work in ("items", "routed"):
+        rejected = spark.read.parquet(f"{scratch_dir}/{work}/tables/quarantine").drop("batch_id", "attempt")
+        assert list(map(tuple, rejected.collect())) == list(map(tuple, expected.collect())) != []
