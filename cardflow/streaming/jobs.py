backfill_fraud_app: read the history once

Symptom: The totals and the window counts each read the whole history and collapsed its copies on their own, the second one with every column, items included.
Evidence: Event log over 327,508 records, two runs in turn with the new code: 59 and 62 CPU seconds in tasks, 97 MB shuffled, 344 tasks. the profiler stopped the run on 3,263 records, at more than 0.3 GB of disk.
Fix: One query collapses the copies and lands the six columns that both need; both read these. The late rule takes only its own four columns, in the other velocity jobs too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1102 -> 742 s, shuffle 1.01 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.73 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2452 -> 1838 s, shuffle 6.01 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 4.30 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 168 -> 268 MB; with hot keys, at 1 GB of input CPU 1045 -> 755 s, shuffle 1.00 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.72 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -63,7 +63,9 @@ from cardflow.streaming.source import (
     MAX_FILE_AGE,
     decoded_stream,
     envelope_stream,
+    land_history,
     land_transactions,
+    landed_history_stream,
     landed_stream,
     landed_table,
     ledger_stream,
@@ -478,8 +480,9 @@ def _window_outputs(table: str) -> dict[str, Callable[[DataFrame], DataFrame]]:
 
 
 def _start_flags(stream: DataFrame, ws: Workspace, size: str, order: str) -> StreamingQuery:
+    used = stream.select("partition", order, "userId", "event_time")
     writer = (
-        stream.writeStream.foreachBatch(flag_batches(ws.table("late_flags"), ws.table("late_clocks"), size, order))
+        used.writeStream.foreachBatch(flag_batches(ws.table("late_flags"), ws.table("late_clocks"), size, order))
         .option("checkpointLocation", ws.checkpoint("late_flags"))
         .trigger(**ws.trigger)
     )
@@ -650,6 +653,15 @@ def stream_fold_by_key(
     return folded_scores(latest, init)
 
 
+def _landed_history(spark: SparkSession, ws: Workspace, landing: str) -> DataFrame:
+    """The landed history as a stream. One file of the ledger lands as up to one
+    file for each state partition, so that many are read in its place."""
+    files = ws.max_files_per_trigger
+    if files:
+        files *= ws.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return landed_history_stream(spark, landing, max_files_per_trigger=files)
+
+
 APP_COLUMNS = ["output", "subject", "window_start", "window_end", "total_amount", "txn_count", "is_alert"]
 
 
@@ -699,15 +711,18 @@ def backfill_fraud_app(
     max_count: int = MAX_COUNT, **options
 ) -> DataFrame:
     """Run the whole application over the landed history as a stream that stops
-    when every row is consumed; ``seq`` orders records within a partition.
+    when every row is consumed; ``seq`` orders records within a partition. Copies
+    are collapsed once, for the totals and the window counts together.
     Restarting an interrupted backfill with the same ``work_dir`` resumes it."""
     ws = workspace(spark, "backfill_fraud_app", work_dir, **options)
 
-    def history() -> DataFrame:
-        return ledger_stream(spark, data_dir, max_files_per_trigger=ws.max_files_per_trigger)
-
-    totals, total_schemas = _start_totals(history(), ws)
-    count_schemas = _run_velocity(spark, ws, history(), size, max_count, "seq")
+    history = ledger_stream(spark, data_dir, max_files_per_trigger=ws.max_files_per_trigger)
+    landing = ws.table("history")
+    with _state_settings(spark, ws):
+        query = land_history(history, landing, ws.checkpoint("history"), ws.trigger)
+    _finish(ws, query)
+    totals, total_schemas = _start_totals(_landed_history(spark, ws, landing), ws)
+    count_schemas = _run_velocity(spark, ws, _landed_history(spark, ws, landing), size, max_count, "seq")
     _finish(ws, totals)
     return _app_result(spark, ws, total_schemas, count_schemas)
 

@@ -39,6 +39,9 @@ LANDED = T.StructType(
     ]
 )
 
+# What running totals and window counts use of the decoded history.
+HISTORY = T.StructType([LEDGER[c] for c in ("partition", "seq", "userId", "event_time", "type", "amount")])
+
 
 def _table_stream(spark: SparkSession, schema: T.StructType, source_dir: str, table: str, max_files_per_trigger: int | None) -> DataFrame:
     """Files of ``<source_dir>/<table>*.parquet``, each a file or a folder of
@@ -124,3 +127,24 @@ def landed_stream(spark: SparkSession, landing_dir: str, *, max_files_per_trigge
 def landed_table(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The landing table read as a batch (valid and quarantined rows)."""
     return spark.read.schema(LANDED).parquet(landing_dir)
+
+
+def land_history(ledger: DataFrame, landing_dir: str, checkpoint_dir: str, trigger: dict | None = None):
+    """Start the query that writes the ``HISTORY`` columns of decoded records
+    exactly once to ``landing_dir``, for several queries to read."""
+    query = (
+        ledger.select(*HISTORY.names)
+        .writeStream.format("parquet")
+        .option("path", landing_dir)
+        .option("checkpointLocation", checkpoint_dir)
+        .outputMode("append")
+    )
+    return query.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def landed_history_stream(spark: SparkSession, landing_dir: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed history as a stream (``HISTORY``)."""
+    reader = spark.readStream.schema(HISTORY).option("maxFileAge", MAX_FILE_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)

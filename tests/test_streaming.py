@@ -4,6 +4,7 @@ Envelopes and payloads are made up for the tests."""
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 import time
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from cardflow.plans import history
 from cardflow.sources.wire import decode_envelopes
 from cardflow.streaming import jobs, late_rule, sinks
-from samples import at, envelopes, sample_payload
+from samples import at, envelopes, ledger, sample_payload
 
 LATE_FILES = [
     [("A", 1), ("A", 2), ("A", 3)],
@@ -322,3 +323,15 @@ def test_micro_batches_hold_only_what_their_outputs_use(spark, scratch_dir, monk
     for work in ("items", "routed"):
         rejected = spark.read.parquet(f"{scratch_dir}/{work}/tables/quarantine").drop("batch_id", "attempt")
         assert list(map(tuple, rejected.collect())) == list(map(tuple, expected.collect())) != []
+
+
+def test_backfill_reads_the_history_once(spark, scratch_dir):
+    rows = [dict(userId=u, type=t, amount=a, event_time=at(s), seq=i) for i, (u, t, a, s) in enumerate(
+        [("A", "debit", 1.0, 1), ("A", None, 2.0, 2), (None, "debit", 4.0, 30), ("B", "Debit", 8.0, 3), ("B", "debit", 16.0, 15), ("A", "debit", 32.0, 4)])]
+    ledger(spark, rows + rows[:2]).write.parquet(f"{scratch_dir}/txn_ledger.parquet")  # two rows landed twice
+    found = jobs.backfill_fraud_app(spark, scratch_dir, work_dir=f"{scratch_dir}/work")
+    assert sorted((r.subject, r.total_amount) for r in found.where("output = 'type_total'").collect()) == [("Debit", 8.0), ("debit", 53.0)]
+    counts = found.where("output = 'window_count'").withColumnRenamed("subject", "userId")
+    assert window_counts(counts) == [("A", 0, 2), ("B", 0, 1), ("B", 10, 1)]
+    sources = glob.glob(f"{scratch_dir}/work/checkpoints/*/sources/*/0")
+    assert len([s for s in sources if "txn_ledger" in open(s).read()]) == 1
